@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera import functions as fx
 from tessera import schemas
-from tessera.operators import checked_broadcast, current_versions, dense_key, left_lookup
+from tessera.operators import (checked_broadcast, current_versions, dense_key, left_lookup,
+                               valid_on)
 from tessera.plans.silver import AS_OF, Silver
 
 CUSTOMER_COLUMNS = schemas.column_names(schemas.GOLD["dim_customers"])
@@ -183,3 +184,35 @@ def fact_sales_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact as the source view computes it: swapped amounts, customers
     matched on the surrogate key."""
     return Gold(spark, source_dir).fact_sales_as_written()
+
+
+def build_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each clean sales line with the product version valid on its order date.
+
+    An equi-join on the normalised product number with the validity interval
+    as an extra condition: a product has a handful of versions, so each line
+    meets only those.  A line with no covering version (or no order date) keeps
+    null version columns, once."""
+    versions = products.select(fx.fold(F.col("prd_key")).alias("version_key"),
+                               F.col("prd_id").alias("product_id"),
+                               F.col("prd_cost").alias("product_cost"),
+                               F.col("prd_start_dt").alias("version_start"),
+                               F.col("prd_end_dt").alias("version_end"))
+    condition = ((fx.fold(F.col("sls_prd_key")) == versions["version_key"])
+                 & valid_on(F.col("sls_order_dt"), versions["version_start"],
+                            versions["version_end"]))
+    joined = sales.join(versions, condition, "left")
+    return joined.select(
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_cust_id").alias("customer_id"),
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"),
+        "product_id", "product_cost", "version_start")
+
+
+def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with the product version valid on the order date and its cost."""
+    silver = Silver(spark, source_dir)
+    return build_point_in_time(silver.sales, silver.products)

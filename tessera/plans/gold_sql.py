@@ -90,3 +90,14 @@ DIM_CUSTOMERS_AS_WRITTEN_SQL = over_gold("SELECT * FROM g_dim_customers_as_writt
 DIM_PRODUCTS_SQL = over_gold("SELECT * FROM g_dim_products")
 FACT_SALES_SQL = over_gold("SELECT * FROM g_fact_sales")
 FACT_SALES_AS_WRITTEN_SQL = over_gold("SELECT * FROM g_fact_sales_as_written")
+
+FACT_SALES_POINT_IN_TIME_SQL = over_gold(f"""
+SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number,
+       s.sls_cust_id AS customer_id, s.sls_order_dt AS order_date,
+       s.sls_sales AS sales_amount, s.sls_quantity AS quantity,
+       p.prd_id AS product_id, p.prd_cost AS product_cost, p.prd_start_dt AS version_start
+FROM s_sales s
+LEFT JOIN s_products p
+  ON {_FOLD.format('s.sls_prd_key')} = {_FOLD.format('p.prd_key')}
+ AND p.prd_start_dt <= s.sls_order_dt
+ AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)""")
