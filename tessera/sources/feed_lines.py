@@ -26,9 +26,11 @@ EMPTY = "empty"
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# Whole-field patterns; \z anchors at the very end (``$`` would also match
+# before a final carriage return).
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 LINEAGE = ["file_name", "line_no", "received_at"]
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +45,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         for layer in LAYERS:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} "
+                      f"LOCATION '{self.root}/_catalog/{layer}'")
+        # An empty append creates the log folder if it is missing and changes
+        # nothing otherwise, so the log is always readable.
+        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
     # Names and paths.
 
@@ -120,17 +123,8 @@ class Warehouse:
     def read_log(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def has_log(self) -> bool:
-        try:
-            self.read_log().limit(1).count()
-            return True
-        except Exception:
-            return False
-
     def finished(self, run_id: str) -> dict[tuple[str, str], str]:
         """(layer, table) -> location of every table run ``run_id`` finished."""
-        if not self.has_log():
-            return {}
         rows = (self.read_log().where((F.col("run_id") == run_id) & (F.col("status") == "ok"))
                 .select("layer", "table_name", "location").collect())
         return {(r["layer"], r["table_name"]): r["location"] for r in rows}
@@ -138,8 +132,6 @@ class Warehouse:
     def attach(self) -> None:
         """Register every logged table at its latest finished location (after a
         restart of the application, whose catalog starts empty)."""
-        if not self.has_log():
-            return
         latest = (self.read_log().where((F.col("status") == "ok") & F.col("location").isNotNull())
                   .groupBy("layer", "table_name")
                   .agg(F.max_by("location", "finished_at").alias("location")).collect())
@@ -165,8 +157,3 @@ def _first_line(exc: BaseException) -> str:
     text = str(exc).strip() or type(exc).__name__
     return text.splitlines()[0][:1000]
 
-
-def timed(step: Callable[[], int]) -> tuple[int, float]:
-    started = time.monotonic()
-    rows = step()
-    return rows, time.monotonic() - started
