@@ -40,11 +40,13 @@ def stamp(df: DataFrame, load_time: str | _dt.datetime | None = None) -> DataFra
     return df.withColumn("dwh_create_date", load_time_literal(load_time))
 
 
-def clean_customers(raw: DataFrame, load_time=None) -> DataFrame:
-    """Newest record per customer id, names trimmed, codes decoded."""
-    latest = latest_per_key(raw, ["cst_id"], "cst_create_date")
+def clean_customers(raw: DataFrame, load_time=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Newest record per customer id, names trimmed, codes decoded.  ``keep``
+    names extra columns that depend on the customer id only, carried along."""
+    ties = [c for c in raw.columns if c not in ("cst_id", "cst_create_date", *keep)]
+    latest = latest_per_key(raw, ["cst_id"], "cst_create_date", ties)
     return stamp(latest.select(
-        "cst_id", "cst_key",
+        *keep, "cst_id", "cst_key",
         F.trim("cst_firstname").alias("cst_firstname"),
         F.trim("cst_lastname").alias("cst_lastname"),
         fx.marital_status("cst_marital_status").alias("cst_marital_status"),
@@ -52,13 +54,14 @@ def clean_customers(raw: DataFrame, load_time=None) -> DataFrame:
         "cst_create_date"), load_time)
 
 
-def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
+def clean_products(raw: DataFrame, load_time=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Product versions with split keys, default cost, decoded line and
-    validity rebuilt from the start of the next version of the same raw key."""
-    ties = [c for c in raw.columns if c != "prd_start_dt"]
+    validity rebuilt from the start of the next version of the same raw key.
+    ``keep`` names extra columns that depend on the raw key only."""
+    ties = [c for c in raw.columns if c not in ("prd_start_dt", *keep)]
     closed = close_intervals(raw, fx.fold("prd_key"), "prd_start_dt", ties, "next_end")
     return stamp(closed.select(
-        "prd_id",
+        *keep, "prd_id",
         fx.head_replaced("prd_key", 5, "-", "_").alias("cat_id"),
         fx.from_position("prd_key", 7).alias("prd_key"),
         "prd_nm",
@@ -85,11 +88,13 @@ def _sales_columns(raw: DataFrame, swap_amounts: bool) -> list[Column]:
     ]
 
 
-def clean_sales(raw: DataFrame, load_time=None, as_written: bool = False) -> DataFrame:
+def clean_sales(raw: DataFrame, load_time=None, as_written: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Order lines with parsed dates and reconciled amounts.  Both repairs read
     the raw values.  ``as_written`` stores repaired price under sales and
-    repaired sales under price, as the source procedure's column list does."""
-    return stamp(raw.select(*_sales_columns(raw, as_written)), load_time)
+    repaired sales under price, as the source procedure's column list does.
+    ``keep`` names extra input columns (such as file lineage) to carry along."""
+    return stamp(raw.select(*keep, *_sales_columns(raw, as_written)), load_time)
 
 
 def clean_demographics(raw: DataFrame, as_of=AS_OF, load_time=None) -> DataFrame:
