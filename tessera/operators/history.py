@@ -4,23 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.keys import dense_key
+
+_KEY = "__tessera_version_key"
+_POS = "__tessera_version_pos"
+_NEXT_KEY = "__tessera_next_key"
+_NEXT_START = "__tessera_next_start"
+
 
 def close_intervals(df: DataFrame, key: Column, start: str, ties: Sequence[str],
                     end_name: str) -> DataFrame:
     """Add ``end_name``: the day before the next version of the same ``key``
-    starts, ordered by ``start`` then ``ties`` (ascending, nulls first); null for
-    the open, latest version.  Any end date the input carries is ignored.
-
-    Versions of one key are few, so the window works per key after one shuffle
-    on the key; the sort spills rather than failing on a large key group.
-    """
-    order = [F.col(start).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ties]
-    window = Window.partitionBy(key).orderBy(*order)
-    next_start = F.lead(F.col(start)).over(window)
-    return df.withColumn(end_name, F.date_sub(next_start.cast("date"), 1))
+    starts, versions ordered by ``start`` then ``ties`` (ascending, nulls
+    first; null keys form one group); null for the latest version.  Any end
+    date the input carries is ignored.
+
+    The next version is the next row in the global order (key, start, ties),
+    if it has the same key.  That order comes from ``dense_key``, which
+    range-partitions on the whole sort key, so even a key holding a large share
+    of all versions is split across tasks; the successor is then found by an
+    equi-join on position + 1, whose keys are unique and spread evenly."""
+    order = [F.col(_KEY), F.col(start)] + [F.col(c) for c in ties]
+    ranked = dense_key(df.withColumn(_KEY, key), order, _POS)
+    successors = ranked.select((F.col(_POS) - 1).alias(_POS), F.col(_KEY).alias(_NEXT_KEY),
+                               F.col(start).alias(_NEXT_START))
+    joined = ranked.join(successors, _POS, "left")
+    same_key = F.col(_NEXT_KEY).eqNullSafe(F.col(_KEY))
+    end = F.when(same_key, F.date_sub(F.col(_NEXT_START).cast("date"), 1))
+    return joined.select(*[F.col(c) for c in df.columns], end.alias(end_name))
 
 
 def current_versions(df: DataFrame, end: str) -> DataFrame:

@@ -70,7 +70,7 @@ def parse(lines: DataFrame, table: str) -> DataFrame:
                  .withColumn("_fields", F.split(F.col("line"), ",", -1)))
     typed, checks = [], []
     for i, (name, type_name) in enumerate(columns):
-        raw = F.col("_fields")[i]
+        raw = F.get(F.col("_fields"), i)
         field = F.when(raw != "", raw)
         value, valid = _typed(field, type_name)
         typed.append(value.alias(name))
