@@ -13,9 +13,17 @@ EIGHT_DIGITS = 10_000_000
 
 def int_to_date(c: ColumnLike, what: str = "date") -> Column:
     """Parse a yyyyMMdd integer.  Null stays null; a value that is no real date
-    stops the job, whatever the session's ANSI setting."""
+    stops the job, whatever the session's ANSI setting.
+
+    Parsed with integer arithmetic and ``make_date`` rather than a text
+    pattern, which is several times cheaper per row."""
     c = _col(c)
-    parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
+    parts = (F.floor(c / 10000).cast("int"), (F.floor(c / 100) % 100).cast("int"),
+             (c % 100).cast("int"))
+    in_range = c.between(EIGHT_DIGITS, 99_999_999)
+    # make_date raises on an impossible day under ANSI mode and gives null
+    # otherwise; the null then raises below.
+    parsed = F.when(in_range, F.make_date(*parts))
     return (F.when(c.isNull(), F.lit(None).cast("date"))
             .when(parsed.isNotNull(), parsed)
             .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not a yyyyMMdd date: "),

@@ -30,6 +30,13 @@ def check_customer_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicates(Silver(spark, source_dir).customers, ["cst_id"])
 
 
+def check_raw_customer_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids occurring more than once in the raw CRM extract: the
+    duplicates that the newest-record rule resolves (after it, the clean check
+    above is empty by construction)."""
+    return duplicates(RawTables(spark, source_dir).crm_cust_info, ["cst_id"])
+
+
 def check_firstname_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean first names still carrying leading or trailing spaces."""
     return violations(Silver(spark, source_dir).customers,

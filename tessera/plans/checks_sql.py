@@ -11,6 +11,8 @@ _V = "rtrim(replace(trim(cntry, ' '), chr(13), ''), ' ')"
 
 CHECK_CUSTOMER_ID_UNIQUE_SQL = over_silver(
     "SELECT cst_id, count(*) AS n FROM s_customers GROUP BY cst_id HAVING count(*) > 1")
+CHECK_RAW_CUSTOMER_ID_UNIQUE_SQL = (
+    "SELECT cst_id, count(*) AS n FROM crm_cust_info GROUP BY cst_id HAVING count(*) > 1")
 CHECK_FIRSTNAME_SPACES_SQL = over_silver(
     "SELECT cst_firstname FROM s_customers WHERE cst_firstname <> trim(cst_firstname, ' ')")
 CHECK_LASTNAME_SPACES_SQL = over_silver(

@@ -1,9 +1,11 @@
 """Approximate profiles of the sales data.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use the HyperLogLog sketch of ``hll_sketch_agg`` and quantiles
 the Greenwald-Khanna sketch behind ``percentile_approx``: both are mergeable
-aggregate buffers of fixed size, so they aggregate partially on every
-executor and never hold a group's values in one place.
+sketches of fixed size, so they aggregate partially on every executor and
+never hold a group's values in one place.  (The HLL sketch is kept as one
+binary buffer; ``approx_count_distinct`` at this accuracy spreads its
+registers over thousands of buffer fields, which is many times slower.)
 """
 
 from __future__ import annotations
@@ -18,9 +20,9 @@ from tessera.plans.gold import Gold
 from tessera.plans.silver import Silver
 from tessera.sources.tables import RawTables
 
-#: Relative standard deviation asked of HyperLogLog++: 0.5%, so a 5% error is
-#: ten standard deviations away.
-DISTINCT_RSD = 0.005
+#: log2 of the HLL sketch's register count: relative standard error about
+#: 1.04 / sqrt(2**15), i.e. 0.6%, so a 5% error is eight standard errors away.
+HLL_LG_K = 15
 
 #: Accuracy of percentile_approx: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -28,13 +30,17 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = [("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95)]
 
 
+def approx_distinct(column: str):
+    """Estimated number of distinct non-null values, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K)).cast("double")
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers per order month on the sales fact."""
     fact = Gold(spark, source_dir).fact_sales
     return (fact.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
             .groupBy(month_start("order_date").alias("order_month"))
-            .agg(F.approx_count_distinct("customer_key", DISTINCT_RSD)
-                 .cast("double").alias("customers")))
+            .agg(approx_distinct("customer_key").alias("customers")))
 
 
 def sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     for name in names:
         aggs.append(F.count_if(F.col(name).isNull()).alias(f"{name}__nulls"))
-        aggs.append(F.approx_count_distinct(name, DISTINCT_RSD).alias(f"{name}__distinct"))
+        aggs.append(approx_distinct(name).alias(f"{name}__distinct"))
     one_row = raw.agg(*aggs)
     per_column = F.explode(F.array(*[
         F.struct(F.lit(name).alias("column_name"),

@@ -44,4 +44,4 @@ def test_odd_rows(spark, name, job, sql):
 
 def test_core_queries_are_covered():
     names = {p[0] for p in CORE + MORE}
-    assert len(names) >= 68
+    assert len(names) >= 69
