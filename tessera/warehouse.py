@@ -40,10 +40,16 @@ class Warehouse:
     namespaces (``bronze``, ``silver``, ``gold``) so that several warehouses
     can share one catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", reset: bool = False):
+        """Open the warehouse under ``root``, creating the three layer
+        namespaces if needed.  ``reset`` first drops the namespaces and their
+        catalog entries (stored files are kept, as they are external)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        if reset:
+            for layer in LAYERS:
+                spark.sql(f"DROP DATABASE IF EXISTS {self.namespace(layer)} CASCADE")
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} "
                       f"LOCATION '{self.root}/_catalog/{layer}'")
@@ -75,6 +81,17 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
+    def create_layer_tables(self, run_id: str = "empty") -> None:
+        """Create every raw and clean table that does not exist yet, empty and
+        with its declared schema, so readers find all twelve names."""
+        from tessera import schemas
+        for layer, declared in (("bronze", schemas.RAW), ("silver", schemas.SILVER)):
+            for table, ddl in declared.items():
+                if not self.exists(layer, table):
+                    empty = self.spark.createDataFrame([], ddl)
+                    _, location = self.write_version(layer, table, empty, f"{run_id}-{uuid.uuid4().hex[:6]}")
+                    self.point(layer, table, location)
+
     # Full refresh.
 
     def point(self, layer: str, table: str, location: str) -> None:

@@ -118,3 +118,14 @@ def test_merges_are_idempotent(spark, warehouse):
     assert appended > 0
     assert sales.append(lines).count() == 0
     assert sales.rows().count() == appended
+
+
+def test_layer_tables_exist_empty_with_declared_schemas(spark, tmp_path):
+    from tessera import schemas
+    warehouse = Warehouse(spark, str(tmp_path / "wh"), prefix="e_", reset=True)
+    warehouse.create_layer_tables()
+    for layer, declared in (("bronze", schemas.RAW), ("silver", schemas.SILVER)):
+        for table, ddl in declared.items():
+            df = warehouse.table(layer, table)
+            assert df.count() == 0
+            assert [f.name for f in df.schema.fields] == schemas.column_names(ddl)
