@@ -20,7 +20,7 @@ from tessera.plans import gold as gold_plan
 from tessera.plans.silver import AS_OF, clean_table
 from tessera.sources.csv_files import feed_path, read_feed
 from tessera.sources.tables import read_raw
-from tessera.warehouse import Warehouse, new_run_id
+from tessera.warehouse import Warehouse, new_run_id, new_warehouse
 
 SUMMARY_SCHEMA = "table_name string, rows bigint"
 VIEW_SUMMARY_SCHEMA = "view_name string, rows bigint"
@@ -211,11 +211,6 @@ def compare_runs(warehouse: Warehouse, first_run: str, second_run: str) -> DataF
 # Jobs over a folder of raw Parquet extracts, each in a new warehouse under the
 # session's checkpoint folder.
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    from tessera.session import scratch_path
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
-
-
 def load_silver_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw layer from the extracts, then the six clean tables; one row per
     clean table with the rows stored."""

@@ -170,6 +170,12 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
 
 
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse in a new folder under the session's checkpoint folder."""
+    from tessera.session import scratch_path
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
 def _first_line(exc: BaseException) -> str:
     text = str(exc).strip() or type(exc).__name__
     return text.splitlines()[0][:1000]
