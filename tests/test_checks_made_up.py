@@ -11,6 +11,7 @@ from tessera.plans import checks
 D = dt.date
 T = dt.datetime
 
+# Customers, products, sales and ERP rows below are made up for the test.
 GOLDEN = {
     "crm_cust_info": [
         (3, "CU003", "Ada", "Moss", "S", "F", D(2024, 1, 1)),

@@ -8,6 +8,10 @@ HEADER = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_d
 AT = dt.datetime(2025, 1, 5, 3, 0, tzinfo=dt.timezone.utc)
 
 
+# Every delivery line below is made up for the test; some are deliberately
+# malformed.
+
+
 def lines(spark, texts, file_name="sales_details_20250101.csv", received_at=AT):
     rows = [("sales_details", file_name, i + 1, received_at, t) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "feed string, file_name string, line_no bigint, "

@@ -14,6 +14,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def raw(spark):
+    # Customers, products and sales made up for the test.
     rows = {
         "crm_cust_info": [
             (3, "CU003", "Ada", "Moss", "S", "F", D(2024, 1, 1)),

@@ -11,6 +11,9 @@ SCHEMA = "feed string, file_name string, line_no bigint, received_at timestamp,
 UTC = dt.timezone.utc
 
 
+# Deliveries, order numbers and customer ids below are made up for the test.
+
+
 def deliver(spark, landing, file_name, received_at, lines):
     rows = [("sales_details", file_name, i + 1, received_at, text)
             for i, text in enumerate([HEADER, *lines])]
