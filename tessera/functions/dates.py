@@ -18,8 +18,10 @@ def int_to_date(c: ColumnLike, what: str = "date") -> Column:
     Parsed with integer arithmetic and ``make_date`` rather than a text
     pattern, which is several times cheaper per row."""
     c = _col(c)
-    parts = (F.floor(c / 10000).cast("int"), (F.floor(c / 100) % 100).cast("int"),
-             (c % 100).cast("int"))
+    whole = c.cast("bigint")
+    parts = (F.call_function("div", whole, F.lit(10000)).cast("int"),
+             (F.call_function("div", whole, F.lit(100)) % 100).cast("int"),
+             (whole % 100).cast("int"))
     in_range = c.between(EIGHT_DIGITS, 99_999_999)
     # make_date raises on an impossible day under ANSI mode and gives null
     # otherwise; the null then raises below.
