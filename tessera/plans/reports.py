@@ -14,14 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import month_start
-from tessera.plans.gold import Gold
+from tessera.plans.gold import (CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUTES,
+                                Gold)
 from tessera.plans.silver import AS_OF, Silver
 
 
-def mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Gold(spark, source_dir).sales_mart()
-
-
 def _dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("order_date").isNotNull())
 
@@ -30,10 +27,21 @@ def _year(c: str = "order_date") -> Column:
     return F.year(c).cast("int")
 
 
+def _attribute(name: str) -> Column:
+    """A dimension attribute carried through a group by its key (one value
+    per key)."""
+    return F.first(name, ignorenulls=True).alias(name)
+
+
+def _sales_or_zero() -> Column:
+    return F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales")
+
+
 def whole_years(start: Column, end: Column) -> Column:
     """Completed years from ``start`` to ``end``."""
+    same_month = F.month(end) == F.month(start)
     before_anniversary = ((F.month(end) < F.month(start))
-                          | ((F.month(end) == F.month(start)) & (F.dayofmonth(end) < F.dayofmonth(start))))
+                          | (same_month & (F.dayofmonth(end) < F.dayofmonth(start))))
     return (F.year(end) - F.year(start) - F.when(before_anniversary, 1).otherwise(0)).cast("int")
 
 
@@ -49,268 +57,355 @@ def months_apart(start_month: Column, month: Column) -> Column:
             + (F.month(month) - F.month(start_month))).cast("int")
 
 
-# Trends.
+class SalesReports:
+    """Sales reports over a sales mart: fact lines with the attributes of the
+    dimension rows their surrogate keys point to (see ``Gold.sales_mart`` and
+    :func:`mart_from_warehouse`)."""
+
+    def __init__(self, mart: DataFrame):
+        self.mart = mart
+
+    @classmethod
+    def from_extracts(cls, spark: SparkSession, source_dir: str) -> SalesReports:
+        """Reports over the star schema built from a folder of raw extracts."""
+        return cls(Gold(spark, source_dir).sales_mart())
+
+    @classmethod
+    def from_warehouse(cls, warehouse) -> SalesReports:
+        """Reports over a published warehouse's fact and stored dimensions."""
+        return cls(mart_from_warehouse(warehouse))
+
+    # Trends.
+
+    def sales_by_month(self) -> DataFrame:
+        """Monthly sales, distinct customers, quantity and lines."""
+        return (_dated(self.mart)
+                .groupBy(month_start("order_date").alias("order_month"))
+                .agg(F.sum("sales_amount").alias("total_sales"),
+                     F.count_distinct("customer_key").alias("total_customers"),
+                     F.sum("quantity").alias("total_quantity"),
+                     F.count(F.lit(1)).alias("lines")))
+
+    def sales_by_year_category(self) -> DataFrame:
+        """Yearly sales and lines per product category (unmatched products form the
+        null category)."""
+        return (_dated(self.mart)
+                .groupBy(_year().alias("order_year"), "category")
+                .agg(F.sum("sales_amount").alias("sales"), F.count(F.lit(1)).alias("lines")))
+
+    def cumulative_sales_by_month(self) -> DataFrame:
+        """Monthly sales with the running total and running average price.  The
+        running window spans the few hundred monthly rows, not the lines."""
+        monthly = (_dated(self.mart)
+                   .groupBy(month_start("order_date").alias("order_month"))
+                   .agg(F.sum("sales_amount").alias("month_sales"),
+                        F.sum("price").alias("price_sum"),
+                        F.count("price").alias("price_count")))
+        upto = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, 0)
+        price_count = F.sum("price_count").over(upto)
+        return monthly.select(
+            "order_month", "month_sales",
+            F.sum("month_sales").over(upto).alias("running_sales"),
+            F.when(price_count > 0, F.sum("price_sum").over(upto) / price_count)
+             .cast("double").alias("running_avg_price"))
+
+    def product_yearly_performance(self) -> DataFrame:
+        """Each product's yearly sales against its own average year and its
+        previous calendar year."""
+        yearly = (_dated(self.mart).where(F.col("product_key").isNotNull())
+                  .groupBy(_year().alias("order_year"), "product_key")
+                  .agg(_attribute("product_name"),
+                       _sales_or_zero()))
+        product = Window.partitionBy("product_key")
+        by_year = product.orderBy("order_year")
+        prev_year = F.lag("order_year").over(by_year)
+        prev_sales = F.when(prev_year == F.col("order_year") - 1, F.lag("sales").over(by_year))
+        avg_sales = F.avg("sales").over(product)
+        out = yearly.select("order_year", "product_key", "product_name", "sales",
+                            avg_sales.alias("avg_sales"), prev_sales.alias("prev_sales"))
+        diff_avg = F.col("sales") - F.col("avg_sales")
+        return out.select(
+            "order_year", "product_key", "product_name", "sales",
+            F.col("avg_sales").cast("double").alias("avg_sales"),
+            diff_avg.cast("double").alias("diff_avg"),
+            F.when(diff_avg > 0, "Above").when(diff_avg < 0, "Below").otherwise("Avg")
+             .alias("vs_avg"),
+            F.col("prev_sales").cast("bigint").alias("prev_sales"),
+            (F.col("sales") - F.col("prev_sales")).cast("bigint").alias("diff_prev"))
+
+    def category_share(self) -> DataFrame:
+        """Each category's share of all sales."""
+        per_category = (self.mart.groupBy("category")
+                        .agg(_sales_or_zero()))
+        total = F.sum("sales").over(Window.partitionBy())
+        return per_category.select(
+            "category", "sales",
+            F.when(total != 0, F.col("sales") / total).cast("double").alias("share"))
+
+    def product_line_sales(self) -> DataFrame:
+        """Yearly sales, quantity and distinct orders per product line."""
+        return (_dated(self.mart)
+                .groupBy(_year().alias("order_year"), "product_line")
+                .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
+                     F.count_distinct("order_number").alias("orders")))
+
+    # Profiles of customers and products.
+
+    def customer_report(self, as_of=AS_OF) -> DataFrame:
+        """Per customer: demographics, orders, spend, products, first and last
+        order, lifespan and average order value."""
+        as_of_date = F.lit(as_of).cast("date")
+        per_customer = (self.mart.where(F.col("customer_key").isNotNull())
+                        .groupBy("customer_key")
+                        .agg(_attribute("customer_id"),
+                             _attribute("customer_number"),
+                             _attribute("customer_country"),
+                             _attribute("customer_gender"),
+                             F.first("customer_birthdate", ignorenulls=True).alias("birthdate"),
+                             F.count_distinct("order_number").alias("orders"),
+                             F.sum("sales_amount").alias("sales"),
+                             F.sum("quantity").alias("quantity"),
+                             F.count_distinct("product_key").alias("products"),
+                             F.min("order_date").alias("first_order"),
+                             F.max("order_date").alias("last_order")))
+        return per_customer.select(
+            "customer_key", "customer_id", "customer_number", "customer_country", "customer_gender",
+            whole_years(F.col("birthdate"), as_of_date).alias("age"),
+            "orders", "sales", "quantity", "products", "first_order", "last_order",
+            whole_months(F.col("first_order"), F.col("last_order")).alias("lifespan_months"),
+            F.try_divide(F.col("sales").cast("double"), F.col("orders")).alias("avg_order_value"))
+
+    def product_report(self) -> DataFrame:
+        """Per product: category, cost, orders, customers, sales, quantity, average
+        selling price and active period."""
+        return (self.mart.where(F.col("product_key").isNotNull())
+                .groupBy("product_key")
+                .agg(_attribute("product_number"),
+                     _attribute("category"),
+                     _attribute("product_cost"),
+                     F.count_distinct("order_number").alias("orders"),
+                     F.count_distinct("customer_key").alias("customers"),
+                     F.sum("sales_amount").alias("sales"),
+                     F.sum("quantity").alias("quantity"),
+                     F.avg("price").cast("double").alias("avg_price"),
+                     F.min("order_date").alias("first_order"),
+                     F.max("order_date").alias("last_order")))
+
+    def sales_by_country(self) -> DataFrame:
+        """Customers, sales and lines per customer country."""
+        return (self.mart.groupBy("customer_country")
+                .agg(F.count_distinct("customer_key").alias("customers"),
+                     F.sum("sales_amount").alias("sales"),
+                     F.count(F.lit(1)).alias("lines")))
+
+    def sales_by_gender_birth_decade(self) -> DataFrame:
+        """Customers and sales by gender and decade of birth."""
+        decade = (F.floor(F.year("customer_birthdate") / 10) * 10).cast("int")
+        return (self.mart.where(F.col("customer_key").isNotNull())
+                .groupBy("customer_gender", decade.alias("birth_decade"))
+                .agg(F.count_distinct("customer_key").alias("customers"),
+                     F.sum("sales_amount").alias("sales")))
+
+    # Rankings.
+
+    def top_products_by_category(self, top: int = 5) -> DataFrame:
+        """The best-selling products of each category.  ``rank <= top`` lets
+        Catalyst keep only the top rows per category before the shuffle."""
+        per_product = (self.mart.where(F.col("product_key").isNotNull())
+                       .groupBy("product_key")
+                       .agg(_attribute("category"),
+                            _attribute("product_name"),
+                            _sales_or_zero()))
+        ranking = Window.partitionBy("category").orderBy(F.col("sales").desc(),
+                                                        F.col("product_key").asc())
+        ranked = per_product.withColumn("rank", F.row_number().over(ranking))
+        return ranked.where(F.col("rank") <= top).select(
+            "category", "rank", "product_key", "product_name", "sales")
+
+    def top_customers(self, top: int = 10) -> DataFrame:
+        """The customers with the highest total sales (a top-k, taken with a
+        per-partition partial sort)."""
+        per_customer = (self.mart.where(F.col("customer_key").isNotNull())
+                        .groupBy("customer_key")
+                        .agg(_attribute("customer_number"),
+                             _attribute("customer_firstname"),
+                             _attribute("customer_lastname"),
+                             _sales_or_zero(),
+                             F.count_distinct("order_number").alias("orders")))
+        order = [F.col("sales").desc(), F.col("customer_key").asc()]
+        best = per_customer.orderBy(*order).limit(top)
+        return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                           "customer_key", "customer_number", "customer_firstname",
+                           "customer_lastname", "sales", "orders")
+
+    # Customer behaviour.
+
+    def _customer_months(self) -> DataFrame:
+        """Distinct (customer, active month) with the customer's first month."""
+        active = (self.mart
+                  .where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+                  .select("customer_key", month_start("order_date").alias("order_month"))
+                  .distinct())
+        first = F.min("order_month").over(Window.partitionBy("customer_key"))
+        return active.withColumn("cohort_month", first)
+
+    def customer_cohort_retention(self) -> DataFrame:
+        """Active customers of each first-order cohort, by months since the cohort."""
+        months = self._customer_months()
+        activity = (months.groupBy("cohort_month",
+                                   months_apart(F.col("cohort_month"), F.col("order_month"))
+                                   .alias("months_since"))
+                    .agg(F.count(F.lit(1)).alias("customers")))
+        size = F.sum(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+            Window.partitionBy("cohort_month"))
+        return activity.select("cohort_month", "months_since", "customers",
+                               size.cast("bigint").alias("cohort_size"))
+
+    def new_vs_returning_customers(self) -> DataFrame:
+        """Per month, active customers split into first-time and returning."""
+        months = self._customer_months()
+        is_new = F.col("order_month") == F.col("cohort_month")
+        return (months.groupBy("order_month")
+                .agg(F.count(F.lit(1)).alias("active"),
+                     F.count_if(is_new).alias("new_customers"))
+                .withColumn("returning", F.col("active") - F.col("new_customers")))
+
+    def fulfilment_times(self) -> DataFrame:
+        """Shipping and due-date lead times, late and premature shipments per month."""
+        ship, due, order = F.col("shipping_date"), F.col("due_date"), F.col("order_date")
+        return (_dated(self.mart)
+                .groupBy(month_start("order_date").alias("order_month"))
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.avg(F.datediff(ship, order)).cast("double").alias("avg_ship_days"),
+                     F.avg(F.datediff(due, order)).cast("double").alias("avg_due_days"),
+                     F.count_if(ship > due).alias("shipped_late"),
+                     F.count_if(ship < order).alias("shipped_before_order")))
+
+    def order_size_profile(self) -> DataFrame:
+        """Orders by number of lines, with their average value and quantity."""
+        orders = (self.mart.groupBy("order_number")
+                  .agg(F.count(F.lit(1)).alias("order_lines"),
+                       F.sum("sales_amount").alias("value"),
+                       F.sum("quantity").alias("units")))
+        return (orders.groupBy("order_lines")
+                .agg(F.count(F.lit(1)).alias("orders"),
+                     F.avg("value").cast("double").alias("avg_order_sales"),
+                     F.avg("units").cast("double").alias("avg_quantity")))
+
+    def product_pair_affinity(self) -> DataFrame:
+        """Orders containing each pair of different products.
+
+        Lines are first reduced to distinct (order, product), so repeated lines
+        add nothing; the self-join on the order then forms only the pairs the
+        result itself reports, and the pair counts aggregate partially before the
+        shuffle.  AQE splits an order with unusually many products across tasks."""
+        baskets = (self.mart.where(F.col("product_key").isNotNull())
+                   .select("order_number", "product_key").distinct())
+        a = baskets.select("order_number", F.col("product_key").alias("product_a"))
+        b = baskets.select("order_number", F.col("product_key").alias("product_b"))
+        pairs = a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))
+        return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+
+    def yearly_sales_growth(self) -> DataFrame:
+        """Sales and orders per year with growth over the previous calendar year."""
+        yearly = (_dated(self.mart)
+                  .groupBy(_year().alias("order_year"))
+                  .agg(F.sum("sales_amount").alias("sales"),
+                       F.count_distinct("order_number").alias("orders")))
+        by_year = Window.orderBy("order_year")
+        prev = F.when(F.lag("order_year").over(by_year) == F.col("order_year") - 1,
+                      F.lag("sales").over(by_year))
+        out = yearly.withColumn("prev_sales", prev.cast("bigint"))
+        growth = F.when(F.col("prev_sales") != 0,
+                        (F.col("sales") - F.col("prev_sales")) / F.col("prev_sales"))
+        return out.select("order_year", "sales", "orders", "prev_sales",
+                          growth.cast("double").alias("growth"))
+
+
+# Jobs over a folder of raw extracts.
+
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly sales, distinct customers, quantity and lines."""
-    return (_dated(mart(spark, source_dir))
-            .groupBy(month_start("order_date").alias("order_month"))
-            .agg(F.sum("sales_amount").alias("total_sales"),
-                 F.count_distinct("customer_key").alias("total_customers"),
-                 F.sum("quantity").alias("total_quantity"),
-                 F.count(F.lit(1)).alias("lines")))
+    return SalesReports.from_extracts(spark, source_dir).sales_by_month()
 
 
 def sales_by_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly sales and lines per product category (unmatched products form the
-    null category)."""
-    return (_dated(mart(spark, source_dir))
-            .groupBy(_year().alias("order_year"), "category")
-            .agg(F.sum("sales_amount").alias("sales"), F.count(F.lit(1)).alias("lines")))
+    return SalesReports.from_extracts(spark, source_dir).sales_by_year_category()
 
 
 def cumulative_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly sales with the running total and running average price.  The
-    running window spans the few hundred monthly rows, not the lines."""
-    monthly = (_dated(mart(spark, source_dir))
-               .groupBy(month_start("order_date").alias("order_month"))
-               .agg(F.sum("sales_amount").alias("month_sales"),
-                    F.sum("price").alias("price_sum"),
-                    F.count("price").alias("price_count")))
-    upto = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, 0)
-    price_count = F.sum("price_count").over(upto)
-    return monthly.select(
-        "order_month", "month_sales",
-        F.sum("month_sales").over(upto).alias("running_sales"),
-        F.when(price_count > 0, F.sum("price_sum").over(upto) / price_count)
-         .cast("double").alias("running_avg_price"))
+    return SalesReports.from_extracts(spark, source_dir).cumulative_sales_by_month()
 
 
 def product_yearly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each product's yearly sales against its own average year and its
-    previous calendar year."""
-    yearly = (_dated(mart(spark, source_dir)).where(F.col("product_key").isNotNull())
-              .groupBy(_year().alias("order_year"), "product_key")
-              .agg(F.first("product_name", ignorenulls=True).alias("product_name"),
-                   F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales")))
-    product = Window.partitionBy("product_key")
-    by_year = product.orderBy("order_year")
-    prev_year = F.lag("order_year").over(by_year)
-    prev_sales = F.when(prev_year == F.col("order_year") - 1, F.lag("sales").over(by_year))
-    avg_sales = F.avg("sales").over(product)
-    out = yearly.select("order_year", "product_key", "product_name", "sales",
-                        avg_sales.alias("avg_sales"), prev_sales.alias("prev_sales"))
-    diff_avg = F.col("sales") - F.col("avg_sales")
-    return out.select(
-        "order_year", "product_key", "product_name", "sales",
-        F.col("avg_sales").cast("double").alias("avg_sales"),
-        diff_avg.cast("double").alias("diff_avg"),
-        F.when(diff_avg > 0, "Above").when(diff_avg < 0, "Below").otherwise("Avg").alias("vs_avg"),
-        F.col("prev_sales").cast("bigint").alias("prev_sales"),
-        (F.col("sales") - F.col("prev_sales")).cast("bigint").alias("diff_prev"))
+    return SalesReports.from_extracts(spark, source_dir).product_yearly_performance()
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each category's share of all sales."""
-    per_category = (mart(spark, source_dir).groupBy("category")
-                    .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales")))
-    total = F.sum("sales").over(Window.partitionBy())
-    return per_category.select(
-        "category", "sales",
-        F.when(total != 0, F.col("sales") / total).cast("double").alias("share"))
+    return SalesReports.from_extracts(spark, source_dir).category_share()
 
 
 def product_line_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly sales, quantity and distinct orders per product line."""
-    return (_dated(mart(spark, source_dir))
-            .groupBy(_year().alias("order_year"), "product_line")
-            .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
-                 F.count_distinct("order_number").alias("orders")))
-
-
-# Profiles of customers and products.
-
-def customer_report(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
-    """Per customer: demographics, orders, spend, products, first and last
-    order, lifespan and average order value."""
-    as_of_date = F.lit(as_of).cast("date")
-    per_customer = (mart(spark, source_dir).where(F.col("customer_key").isNotNull())
-                    .groupBy("customer_key")
-                    .agg(F.first("customer_id", ignorenulls=True).alias("customer_id"),
-                         F.first("customer_number", ignorenulls=True).alias("customer_number"),
-                         F.first("customer_country", ignorenulls=True).alias("customer_country"),
-                         F.first("customer_gender", ignorenulls=True).alias("customer_gender"),
-                         F.first("customer_birthdate", ignorenulls=True).alias("birthdate"),
-                         F.count_distinct("order_number").alias("orders"),
-                         F.sum("sales_amount").alias("sales"),
-                         F.sum("quantity").alias("quantity"),
-                         F.count_distinct("product_key").alias("products"),
-                         F.min("order_date").alias("first_order"),
-                         F.max("order_date").alias("last_order")))
-    return per_customer.select(
-        "customer_key", "customer_id", "customer_number", "customer_country", "customer_gender",
-        whole_years(F.col("birthdate"), as_of_date).alias("age"),
-        "orders", "sales", "quantity", "products", "first_order", "last_order",
-        whole_months(F.col("first_order"), F.col("last_order")).alias("lifespan_months"),
-        F.try_divide(F.col("sales").cast("double"), F.col("orders")).alias("avg_order_value"))
+    return SalesReports.from_extracts(spark, source_dir).product_line_sales()
+
+
+def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SalesReports.from_extracts(spark, source_dir).customer_report()
 
 
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per product: category, cost, orders, customers, sales, quantity, average
-    selling price and active period."""
-    return (mart(spark, source_dir).where(F.col("product_key").isNotNull())
-            .groupBy("product_key")
-            .agg(F.first("product_number", ignorenulls=True).alias("product_number"),
-                 F.first("category", ignorenulls=True).alias("category"),
-                 F.first("product_cost", ignorenulls=True).alias("product_cost"),
-                 F.count_distinct("order_number").alias("orders"),
-                 F.count_distinct("customer_key").alias("customers"),
-                 F.sum("sales_amount").alias("sales"),
-                 F.sum("quantity").alias("quantity"),
-                 F.avg("price").cast("double").alias("avg_price"),
-                 F.min("order_date").alias("first_order"),
-                 F.max("order_date").alias("last_order")))
+    return SalesReports.from_extracts(spark, source_dir).product_report()
 
 
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers, sales and lines per customer country."""
-    return (mart(spark, source_dir).groupBy("customer_country")
-            .agg(F.count_distinct("customer_key").alias("customers"),
-                 F.sum("sales_amount").alias("sales"),
-                 F.count(F.lit(1)).alias("lines")))
+    return SalesReports.from_extracts(spark, source_dir).sales_by_country()
 
 
 def sales_by_gender_birth_decade(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers and sales by gender and decade of birth."""
-    decade = (F.floor(F.year("customer_birthdate") / 10) * 10).cast("int")
-    return (mart(spark, source_dir).where(F.col("customer_key").isNotNull())
-            .groupBy("customer_gender", decade.alias("birth_decade"))
-            .agg(F.count_distinct("customer_key").alias("customers"),
-                 F.sum("sales_amount").alias("sales")))
-
-
-# Rankings.
-
-def top_products_by_category(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
-    """The best-selling products of each category.  ``rank <= top`` lets
-    Catalyst keep only the top rows per category before the shuffle."""
-    per_product = (mart(spark, source_dir).where(F.col("product_key").isNotNull())
-                   .groupBy("product_key")
-                   .agg(F.first("category", ignorenulls=True).alias("category"),
-                        F.first("product_name", ignorenulls=True).alias("product_name"),
-                        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales")))
-    ranking = Window.partitionBy("category").orderBy(F.col("sales").desc(),
-                                                    F.col("product_key").asc())
-    ranked = per_product.withColumn("rank", F.row_number().over(ranking))
-    return ranked.where(F.col("rank") <= top).select(
-        "category", "rank", "product_key", "product_name", "sales")
-
-
-def top_customers(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
-    """The customers with the highest total sales (a top-k, taken with a
-    per-partition partial sort)."""
-    per_customer = (mart(spark, source_dir).where(F.col("customer_key").isNotNull())
-                    .groupBy("customer_key")
-                    .agg(F.first("customer_number", ignorenulls=True).alias("customer_number"),
-                         F.first("customer_firstname", ignorenulls=True).alias("customer_firstname"),
-                         F.first("customer_lastname", ignorenulls=True).alias("customer_lastname"),
-                         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales"),
-                         F.count_distinct("order_number").alias("orders")))
-    order = [F.col("sales").desc(), F.col("customer_key").asc()]
-    best = per_customer.orderBy(*order).limit(top)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
-                       "customer_key", "customer_number", "customer_firstname",
-                       "customer_lastname", "sales", "orders")
-
-
-# Customer behaviour.
-
-def _customer_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct (customer, active month) with the customer's first month."""
-    active = (mart(spark, source_dir)
-              .where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-              .select("customer_key", month_start("order_date").alias("order_month"))
-              .distinct())
-    first = F.min("order_month").over(Window.partitionBy("customer_key"))
-    return active.withColumn("cohort_month", first)
+    return SalesReports.from_extracts(spark, source_dir).sales_by_gender_birth_decade()
+
+
+def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SalesReports.from_extracts(spark, source_dir).top_products_by_category()
+
+
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SalesReports.from_extracts(spark, source_dir).top_customers()
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Active customers of each first-order cohort, by months since the cohort."""
-    months = _customer_months(spark, source_dir)
-    activity = (months.groupBy("cohort_month",
-                               months_apart(F.col("cohort_month"), F.col("order_month"))
-                               .alias("months_since"))
-                .agg(F.count(F.lit(1)).alias("customers")))
-    size = F.sum(F.when(F.col("months_since") == 0, F.col("customers"))).over(
-        Window.partitionBy("cohort_month"))
-    return activity.select("cohort_month", "months_since", "customers",
-                           size.cast("bigint").alias("cohort_size"))
+    return SalesReports.from_extracts(spark, source_dir).customer_cohort_retention()
 
 
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per month, active customers split into first-time and returning."""
-    months = _customer_months(spark, source_dir)
-    is_new = F.col("order_month") == F.col("cohort_month")
-    return (months.groupBy("order_month")
-            .agg(F.count(F.lit(1)).alias("active"),
-                 F.count_if(is_new).alias("new_customers"))
-            .withColumn("returning", F.col("active") - F.col("new_customers")))
+    return SalesReports.from_extracts(spark, source_dir).new_vs_returning_customers()
 
 
 def fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shipping and due-date lead times, late and premature shipments per month."""
-    ship, due, order = F.col("shipping_date"), F.col("due_date"), F.col("order_date")
-    return (_dated(mart(spark, source_dir))
-            .groupBy(month_start("order_date").alias("order_month"))
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.avg(F.datediff(ship, order)).cast("double").alias("avg_ship_days"),
-                 F.avg(F.datediff(due, order)).cast("double").alias("avg_due_days"),
-                 F.count_if(ship > due).alias("shipped_late"),
-                 F.count_if(ship < order).alias("shipped_before_order")))
+    return SalesReports.from_extracts(spark, source_dir).fulfilment_times()
 
 
 def order_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders by number of lines, with their average value and quantity."""
-    orders = (mart(spark, source_dir).groupBy("order_number")
-              .agg(F.count(F.lit(1)).alias("order_lines"),
-                   F.sum("sales_amount").alias("value"),
-                   F.sum("quantity").alias("units")))
-    return (orders.groupBy("order_lines")
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.avg("value").cast("double").alias("avg_order_sales"),
-                 F.avg("units").cast("double").alias("avg_quantity")))
+    return SalesReports.from_extracts(spark, source_dir).order_size_profile()
 
 
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders containing each pair of different products.
-
-    Lines are first reduced to distinct (order, product), so repeated lines
-    add nothing; the self-join on the order then forms only the pairs the
-    result itself reports, and the pair counts aggregate partially before the
-    shuffle.  AQE splits an order with unusually many products across tasks."""
-    baskets = (mart(spark, source_dir).where(F.col("product_key").isNotNull())
-               .select("order_number", "product_key").distinct())
-    a = baskets.select("order_number", F.col("product_key").alias("product_a"))
-    b = baskets.select("order_number", F.col("product_key").alias("product_b"))
-    pairs = a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return SalesReports.from_extracts(spark, source_dir).product_pair_affinity()
 
 
 def yearly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales and orders per year with growth over the previous calendar year."""
-    yearly = (_dated(mart(spark, source_dir))
-              .groupBy(_year().alias("order_year"))
-              .agg(F.sum("sales_amount").alias("sales"),
-                   F.count_distinct("order_number").alias("orders")))
-    by_year = Window.orderBy("order_year")
-    prev = F.when(F.lag("order_year").over(by_year) == F.col("order_year") - 1,
-                  F.lag("sales").over(by_year))
-    out = yearly.withColumn("prev_sales", prev.cast("bigint"))
-    growth = F.when(F.col("prev_sales") != 0,
-                    (F.col("sales") - F.col("prev_sales")) / F.col("prev_sales"))
-    return out.select("order_year", "sales", "orders", "prev_sales",
-                      growth.cast("double").alias("growth"))
+    return SalesReports.from_extracts(spark, source_dir).yearly_sales_growth()
+
+
+def mart_from_warehouse(warehouse) -> DataFrame:
+    """The published fact joined to the stored dimensions on surrogate keys."""
+    fact = warehouse.table("gold", "fact_sales")
+    products = warehouse.table("gold", "dim_products").select("product_key", *PRODUCT_ATTRIBUTES)
+    customers = warehouse.table("gold", "dim_customers").select("customer_key",
+                                                                *CUSTOMER_ATTRIBUTES)
+    return (fact.join(products, "product_key", "left")
+                .join(customers, "customer_key", "left")
+                .select(*FACT_COLUMNS, *PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES))
 
 
 # Product history.

@@ -129,3 +129,16 @@ def test_layer_tables_exist_empty_with_declared_schemas(spark, tmp_path):
             df = warehouse.table(layer, table)
             assert df.count() == 0
             assert [f.name for f in df.schema.fields] == schemas.column_names(ddl)
+
+
+def test_reports_over_published_warehouse_match_extracts(spark, warehouse):
+    from tessera.plans import reports
+    folder = data_dir("sf0.001")
+    run_id = new_run_id()
+    loads.load_bronze_from_extracts(warehouse, folder, run_id)
+    loads.load_silver_tables(warehouse, run_id)
+    loads.publish_star_schema(warehouse, run_id)
+    stored = reports.SalesReports.from_warehouse(warehouse)
+    built = reports.SalesReports.from_extracts(spark, folder)
+    for report in ("sales_by_month", "customer_report", "top_products_by_category"):
+        assert multiset(getattr(stored, report)()) == multiset(getattr(built, report)()), report
