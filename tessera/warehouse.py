@@ -158,10 +158,20 @@ class Warehouse:
     # Partitioned tables updated in place, partition by partition.
 
     def overwrite_partitions(self, df: DataFrame, location: str, partition: str) -> None:
-        """Replace only the partitions of ``location`` that ``df`` holds rows for."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace only the partitions of ``location`` that ``df`` holds rows for.
+
+        The ``rebalance`` hint groups rows by partition value before writing,
+        so each value gets a few large files rather than one file per task,
+        while AQE still splits a value that holds a large share of the rows."""
+        (df.hint("rebalance", partition).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition).parquet(location))
 
+    def append_partitions(self, df: DataFrame, location: str, partition: str) -> None:
+        """Append ``df`` to ``location``, partitioned, with balanced files."""
+        df.hint("rebalance", partition).write.mode("append").partitionBy(partition) \
+            .parquet(location)
+
     def read_optional(self, location: str, schema: str) -> DataFrame:
         """The Parquet data at ``location``, or no rows if nothing is there yet."""
         try:
