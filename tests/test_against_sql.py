@@ -29,11 +29,22 @@ MORE = (pairs(reports, reports_sql) + pairs(feeds, feeds_sql)
 
 ORDERED = {"profile_country_mapping"}
 
+# Physical operators that would mean rows are evaluated in Python.
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
+                "MapInPandas", "PythonUDF")
+
+
+def assert_runs_in_the_jvm(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in PYTHON_NODES if node in plan], plan
+
 
 @pytest.mark.parametrize("name,job,sql", CORE + MORE, ids=[p[0] for p in CORE + MORE])
 def test_smallest_tables(spark, name, job, sql):
     folder = data_dir("sf0.001")
-    assert_same_rows(job(spark, folder), folder, sql, ordered=name in ORDERED)
+    df = job(spark, folder)
+    assert_same_rows(df, folder, sql, ordered=name in ORDERED)
+    assert_runs_in_the_jvm(df)
 
 
 @pytest.mark.parametrize("name,job,sql", CORE, ids=[p[0] for p in CORE])
