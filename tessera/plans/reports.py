@@ -37,6 +37,13 @@ def _sales_or_zero() -> Column:
     return F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales")
 
 
+def _distinct_count(lines: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per ``key``, the number of distinct non-null ``value``s (from distinct
+    pairs, reduced before the shuffle)."""
+    pairs = lines.where(F.col(value).isNotNull()).select(key, value).distinct()
+    return pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
 def whole_years(start: Column, end: Column) -> Column:
     """Completed years from ``start`` to ``end``."""
     same_month = F.month(end) == F.month(start)
@@ -153,43 +160,59 @@ class SalesReports:
 
     def customer_report(self, as_of=AS_OF) -> DataFrame:
         """Per customer: demographics, orders, spend, products, first and last
-        order, lifespan and average order value."""
-        as_of_date = F.lit(as_of).cast("date")
-        per_customer = (self.mart.where(F.col("customer_key").isNotNull())
-                        .groupBy("customer_key")
-                        .agg(_attribute("customer_id"),
-                             _attribute("customer_number"),
-                             _attribute("customer_country"),
-                             _attribute("customer_gender"),
-                             F.first("customer_birthdate", ignorenulls=True).alias("birthdate"),
-                             F.count_distinct("order_number").alias("orders"),
-                             F.sum("sales_amount").alias("sales"),
-                             F.sum("quantity").alias("quantity"),
-                             F.count_distinct("product_key").alias("products"),
-                             F.min("order_date").alias("first_order"),
-                             F.max("order_date").alias("last_order")))
-        return per_customer.select(
-            "customer_key", "customer_id", "customer_number", "customer_country", "customer_gender",
-            whole_years(F.col("birthdate"), as_of_date).alias("age"),
-            "orders", "sales", "quantity", "products", "first_order", "last_order",
+        order, lifespan and average order value.
+
+        Lines are first reduced to one row per (customer, order), so the order
+        count is a plain count, and products are counted from distinct
+        (customer, product) pairs; this avoids expanding every line once per
+        distinct count."""
+        lines = self.mart.where(F.col("customer_key").isNotNull())
+        attributes = ["customer_id", "customer_number", "customer_country", "customer_gender",
+                      "customer_birthdate"]
+        per_order = lines.groupBy("customer_key", "order_number").agg(
+            *[_attribute(a) for a in attributes],
+            F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
+            F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+        per_customer = per_order.groupBy("customer_key").agg(
+            *[_attribute(a) for a in attributes],
+            F.count("order_number").alias("orders"),
+            F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
+            F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
+        products = _distinct_count(lines, "customer_key", "product_key", "products")
+        joined = per_customer.join(products, "customer_key", "left")
+        return joined.select(
+            "customer_key", "customer_id", "customer_number", "customer_country",
+            "customer_gender",
+            whole_years(F.col("customer_birthdate"), F.lit(as_of).cast("date")).alias("age"),
+            "orders", "sales", "quantity",
+            F.coalesce("products", F.lit(0)).alias("products"), "first_order", "last_order",
             whole_months(F.col("first_order"), F.col("last_order")).alias("lifespan_months"),
             F.try_divide(F.col("sales").cast("double"), F.col("orders")).alias("avg_order_value"))
 
     def product_report(self) -> DataFrame:
-        """Per product: category, cost, orders, customers, sales, quantity, average
-        selling price and active period."""
-        return (self.mart.where(F.col("product_key").isNotNull())
-                .groupBy("product_key")
-                .agg(_attribute("product_number"),
-                     _attribute("category"),
-                     _attribute("product_cost"),
-                     F.count_distinct("order_number").alias("orders"),
-                     F.count_distinct("customer_key").alias("customers"),
-                     F.sum("sales_amount").alias("sales"),
-                     F.sum("quantity").alias("quantity"),
-                     F.avg("price").cast("double").alias("avg_price"),
-                     F.min("order_date").alias("first_order"),
-                     F.max("order_date").alias("last_order")))
+        """Per product: category, cost, orders, customers, sales, quantity,
+        average selling price and active period (orders counted from one row
+        per (product, order), customers from distinct pairs)."""
+        lines = self.mart.where(F.col("product_key").isNotNull())
+        attributes = ["product_number", "category", "product_cost"]
+        per_order = lines.groupBy("product_key", "order_number").agg(
+            *[_attribute(a) for a in attributes],
+            F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
+            F.sum("price").alias("price_sum"), F.count("price").alias("price_count"),
+            F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+        per_product = per_order.groupBy("product_key").agg(
+            *[_attribute(a) for a in attributes],
+            F.count("order_number").alias("orders"),
+            F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
+            F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count"),
+            F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
+        customers = _distinct_count(lines, "product_key", "customer_key", "customers")
+        joined = per_product.join(customers, "product_key", "left")
+        avg_price = F.when(F.col("price_count") > 0, F.col("price_sum") / F.col("price_count"))
+        return joined.select(
+            "product_key", "product_number", "category", "product_cost", "orders",
+            F.coalesce("customers", F.lit(0)).alias("customers"), "sales", "quantity",
+            avg_price.cast("double").alias("avg_price"), "first_order", "last_order")
 
     def sales_by_country(self) -> DataFrame:
         """Customers, sales and lines per customer country."""
