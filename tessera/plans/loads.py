@@ -116,6 +116,15 @@ def publish_star_schema(warehouse: Warehouse, run_id: str, skip=None,
     return rows
 
 
+def reattach(warehouse: Warehouse) -> None:
+    """Register a stored warehouse in this application's catalog: every table
+    at its latest finished version, and the fact view if its inputs exist."""
+    warehouse.attach()
+    needed = [("silver", "crm_sales_details"), ("gold", "dim_products"), ("gold", "dim_customers")]
+    if all(warehouse.exists(layer, table) for layer, table in needed):
+        publish_fact_view(warehouse)
+
+
 # Jobs returning what they stored.
 
 def load_bronze(spark: SparkSession, warehouse: Warehouse, source_root: str,

@@ -142,3 +142,19 @@ def test_reports_over_published_warehouse_match_extracts(spark, warehouse):
     built = reports.SalesReports.from_extracts(spark, folder)
     for report in ("sales_by_month", "customer_report", "top_products_by_category"):
         assert multiset(getattr(stored, report)()) == multiset(getattr(built, report)()), report
+
+
+def test_reattach_publishes_the_same_star_schema(spark, warehouse):
+    folder = data_dir("sf0.001")
+    run_id = new_run_id()
+    loads.load_bronze_from_extracts(warehouse, folder, run_id)
+    loads.load_silver_tables(warehouse, run_id)
+    loads.publish_star_schema(warehouse, run_id)
+    # The same root opened under other namespace names stands in for a new
+    # application, whose catalog starts empty.
+    reopened = Warehouse(spark, warehouse.root, prefix="reopened_")
+    loads.reattach(reopened)
+    assert multiset(reopened.table("gold", "fact_sales")) == \
+        multiset(warehouse.table("gold", "fact_sales"))
+    assert multiset(reopened.table("gold", "dim_customers")) == \
+        multiset(warehouse.table("gold", "dim_customers"))
