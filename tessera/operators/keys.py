@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_dir
 
 _PART = "__tessera_part"
+_SALT = "__tessera_salt"
+_SEED = 20250101
 _POS = "__tessera_pos"
 
 
@@ -40,8 +42,13 @@ def dense_key(df: DataFrame, order: Sequence[Column | str], key_name: str,
     checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_spec = [_ascending(c) for c in order]
-    numbered = (df.repartitionByRange(partitions, *sort_spec)
+    # Exact copies of a row tie on every sort column, and range partitioning
+    # cannot split equal keys; a random last sort column spreads copies over
+    # partitions.  Copies are interchangeable, so their relative order does not
+    # matter, and the checkpoint below fixes the one drawn.
+    salted = df.withColumn(_SALT, F.rand(_SEED))
+    sort_spec = [_ascending(c) for c in order] + [F.col(_SALT)]
+    numbered = (salted.repartitionByRange(partitions, *sort_spec)
                   .sortWithinPartitions(*sort_spec)
                   .withColumn(_PART, F.spark_partition_id())
                   .withColumn(_POS, F.monotonically_increasing_id())

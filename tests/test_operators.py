@@ -92,3 +92,15 @@ def test_duplicates_counts_null_group(spark):
     df = spark.createDataFrame([(None,), (None,), (1,), (2,), (2,)], "k int")
     assert sorted((r["k"] is None, r["n"]) for r in duplicates(df, ["k"]).collect()) == \
         [(False, 2), (True, 2)]
+
+
+def test_dense_key_spreads_copies_of_one_row(spark):
+    # A third of the rows are copies of one row: they must not all land in one
+    # range partition.
+    rows = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "k int, s string")
+    keyed = dense_key(df, ["k", "s"], "key", partitions=8)
+    assert sorted(r["key"] for r in keyed.collect()) == list(range(1, 9001))
+    per_part = dense_key(df, ["k", "s"], "key", partitions=8) \
+        .select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()
+    assert max(r["count"] for r in per_part) < 3000
