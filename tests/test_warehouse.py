@@ -158,3 +158,28 @@ def test_reattach_publishes_the_same_star_schema(spark, warehouse):
         multiset(warehouse.table("gold", "fact_sales"))
     assert multiset(reopened.table("gold", "dim_customers")) == \
         multiset(warehouse.table("gold", "dim_customers"))
+
+
+def test_first_failure_stops_the_layer_and_is_logged(spark, warehouse, tmp_path):
+    # Made-up feed files for the test; the product feed holds a malformed line.
+    feeds = {
+        "source_crm/cust_info.csv": "cst_id,cst_key,a,b,c,d,e\n1,CU1,Ann,Lee,S,F,2024-01-01\n",
+        "source_crm/prd_info.csv": "prd_id,prd_key,a,b,c,d,e\n1,AB-CD-K1,Name,10\n",
+        "source_crm/sales_details.csv": "a,b,c,d,e,f,g,h,i\nSO1,K1,1,20240101,20240102,20240103,5,1,5\n",
+        "source_erp/cust_az12.csv": "cid,bdate,gen\nCU1,1980-01-01,F\n",
+        "source_erp/loc_a101.csv": "cid,cntry\nCU-1,DE\n",
+        "source_erp/px_cat_g1v2.csv": "id,cat,subcat,maintenance\nAB_CD,Cat,Sub,Yes\n",
+    }
+    for name, text in feeds.items():
+        path = tmp_path / "feeds" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    loads.load_bronze_from_extracts(warehouse, data_dir("sf0.001"), "earlier-run")
+    before = warehouse.table("bronze", "crm_prd_info").count()
+    with pytest.raises(StepFailed):
+        loads.load_bronze_from_feeds(warehouse, str(tmp_path / "feeds"), "failing-load")
+    logged = {(r["table_name"], r["status"]) for r in
+              loads.load_log(warehouse, "failing-load").collect()}
+    assert logged == {("crm_cust_info", "ok"), ("crm_prd_info", "failed")}
+    assert warehouse.table("bronze", "crm_cust_info").count() == 1
+    assert warehouse.table("bronze", "crm_prd_info").count() == before
