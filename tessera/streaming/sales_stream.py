@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.plans.silver import clean_sales
 from tessera.sources import feed_lines as fl
+from tessera.warehouse import read_parquet_or_empty
 
 BATCH = "batch_id"
 
@@ -62,10 +63,7 @@ class SalesStream:
         self.files_per_trigger = files_per_trigger
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return read_parquet_or_empty(self.spark, path, schema)
 
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
         (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))

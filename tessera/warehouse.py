@@ -17,6 +17,7 @@ import datetime as _dt
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,10 +175,19 @@ class Warehouse:
 
     def read_optional(self, location: str, schema: str) -> DataFrame:
         """The Parquet data at ``location``, or no rows if nothing is there yet."""
-        try:
-            return self.spark.read.schema(schema).parquet(location)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return read_parquet_or_empty(self.spark, location, schema)
+
+
+def read_parquet_or_empty(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The Parquet data at ``location``; no rows only if the folder does not exist
+    yet.  Any other read error is raised, so a broken store is never mistaken
+    for an empty one."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
