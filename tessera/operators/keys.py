@@ -40,15 +40,17 @@ def dense_key(df: DataFrame, order: Sequence[Column | str], key_name: str,
     first).  The result is checkpointed and therefore stable between reads."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Exact copies of a row tie on every sort column, and range partitioning
     # cannot split equal keys; a random last sort column spreads copies over
     # partitions.  Copies are interchangeable, so their relative order does not
     # matter, and the checkpoint below fixes the one drawn.
     salted = df.withColumn(_SALT, F.rand(_SEED))
     sort_spec = [_ascending(c) for c in order] + [F.col(_SALT)]
-    numbered = (salted.repartitionByRange(partitions, *sort_spec)
+    # Without an explicit count AQE may merge adjacent ranges of a small input;
+    # merged partitions stay in range order, which is all the offsets need.
+    ranged = (salted.repartitionByRange(partitions, *sort_spec) if partitions
+              else salted.repartitionByRange(*sort_spec))
+    numbered = (ranged
                   .sortWithinPartitions(*sort_spec)
                   .withColumn(_PART, F.spark_partition_id())
                   .withColumn(_POS, F.monotonically_increasing_id())
