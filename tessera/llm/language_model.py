@@ -30,7 +30,7 @@ SIDE = 32  #: classes, units in a class, and shared units for rare tokens
 UNITS = SIDE * SIDE
 ROWS = 2048  #: hashed features
 KNOWN = 1 << 17  #: frequent tokens whose counts every task holds
-STEP = 8192  #: tokens in a gradient update
+STEP = 4096  #: tokens in a gradient update
 SLICES = 64
 
 
@@ -117,13 +117,16 @@ def _softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _update(table: np.ndarray, rows: np.ndarray, wanted: np.ndarray, rate: float) -> None:
-    """One gradient step: move the weights of the rows used towards the wanted column."""
+    """One gradient step: move the weights of the rows used towards the wanted column.
+
+    The first row of each token keeps its start, the logarithm of corpus frequencies.
+    """
     error = -_softmax(table, rows)
     error[np.arange(len(wanted)), wanted] += 1
-    flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
+    flat = rows[:, 1:].ravel()
+    order = np.argsort(flat.astype(np.uint16), kind="stable")  # row numbers fit, and short integers sort fastest
     edge = bounds(flat[order])
-    step = np.add.reduceat(error[order // rows.shape[1]], edge[:-1], axis=0)
+    step = np.add.reduceat(error[order // (rows.shape[1] - 1)], edge[:-1], axis=0)
     # A row that many tokens of the step use moves by their mean error, times the root of their number.
     table[flat[order][edge[:-1]]] += rate / np.sqrt(np.diff(edge))[:, None].astype(np.float32) * step
 
@@ -176,13 +179,25 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return stored(counted.groupBy("token").agg(F.first("kind").alias("kind"), F.sum("n").alias("n")), "token-counts")
 
 
+def frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent tokens, at most `KNOWN`: all those above a bound that counts by size class give."""
+    level = F.floor(F.log2("n") * 16)
+    least, room = 0, KNOWN
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            least = row["level"] + 1
+            break
+    return counts.where(level >= least)
+
+
 def fit(docs: DataFrame, counts: DataFrame, rate: float = 0.05) -> Model:
     """Train on all of ``docs(text)``, whose tokens are counted in ``counts``.
 
     The driver receives the `KNOWN` most frequent tokens and one weight table, however many rows there are.
     """
     spark = docs.sparkSession
-    head = counts.orderBy(F.desc("n"), "token").limit(KNOWN).toPandas()
+    head = frequent(counts).toPandas().sort_values(["n", "token"], ascending=[False, True])
     kinds = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("tokens")).toPandas()
     mass = np.ones(SIDE)  # one for the tokens that training never saw
     mass[kinds["kind"].to_numpy(int)] += kinds["n"] + kinds["tokens"]

@@ -90,7 +90,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_documents: int
     runs = LineRuns()
     for number in range(batches):
         runs.add(hashes.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number))
-    shared = runs.repeated(min_documents).select(*HASH, "last_doc")
+    # Stored, so that Spark knows its size before the join and can split a line that very many documents share.
+    shared = stored(runs.repeated(min_documents).select(*HASH, "last_doc"), "shared-lines")
     dropped = (hashes.join(shared, HASH).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
                .groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("dropped")))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *row_key())

@@ -1,7 +1,7 @@
 """Removing long repeated byte strings with run-length compressed suffix indexes.
 
 A string of ``length`` bytes that occurs twice holds the same anchor both times: the
-16-byte string in it with the smallest hash. So strings are compared only with those that share
+48-byte string in it with the smallest hash. So strings are compared only with those that share
 their anchor. The text around an anchor that all strings with it cover is its
 context. Contexts with equal bytes are found by hash. Those that share an anchor but
 differ go into an index: a Burrows-Wheeler transform of which only runs of equal signs
@@ -22,11 +22,11 @@ from tessera.llm.groups import bounds, sorted_groups
 from tessera.llm.tables import ROW_KEY, read, row_key, stored
 from tessera.llm.text import chunks, mixed, span_hash, span_sums
 
-ANCHOR = 16
+ANCHOR = 48
 #: Bytes of contexts that one index holds, about.
 INDEX_BYTES = 1 << 19
 #: Contexts sharing an anchor that one index may hold.
-GROUP = 1000
+GROUP = 4000
 
 KEYS = f"{ROW_KEY[0]} long, {ROW_KEY[1]} long"
 
@@ -40,7 +40,9 @@ def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
     words = np.ndarray(len(data) - 7, np.uint64, data.tobytes(), strides=(1,))
     bits = np.uint64(len(data).bit_length())
     mask = (np.uint64(1) << bits) - np.uint64(1)
-    least = mixed(words[:len(data) - ANCHOR + 1] + np.uint64(0x9E3779B97F4A7C15) * mixed(words[8:]))
+    least = np.zeros(len(data) - ANCHOR + 1, np.uint64)
+    for i in range(0, ANCHOR, 8):
+        least = mixed(least + words[i:i + len(least)])
     # Low bits hold the position, reversed so that the last of equal strings wins.
     least = (least & ~mask) | (mask - np.arange(len(least), dtype=np.uint64))
     span, width = 1, length - ANCHOR + 1
