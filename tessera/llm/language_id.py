@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,14 +91,12 @@ def predict(spark: SparkSession, model: LanguageModel, text: str = "text") -> Co
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def classify(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang string, score double")
+    def classify(texts: pa.Array) -> pa.Array:
         known = shared.value
         table = np.ascontiguousarray(known.log_prob.T)
         lang, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-        if not known.languages:
-            return pd.DataFrame({"lang": lang, "score": score})
-        for first, data, offsets in chunks(pa.array(texts, pa.string())):
+        for first, data, offsets in chunks(texts) if known.languages else ():
             total = np.zeros((len(offsets) - 1, len(known.languages)))
             grams = np.zeros(len(offsets) - 1)
             for n, found in ngram_buckets(data, known.orders, known.buckets):
@@ -116,7 +113,7 @@ def predict(spark: SparkSession, model: LanguageModel, text: str = "text") -> Co
             rows = slice(first, first + len(total))
             lang[rows] = np.array(known.languages, dtype=object)[evidence.argmax(axis=1)]
             score[rows] = share.max(axis=1) / share.sum(axis=1)
-        return pd.DataFrame({"lang": lang, "score": score})
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
 
     found = classify(F.col(text))
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once. Working arrays take about 60 times as much memory.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _WHITE = [0x20, *range(0x09, 0x0E)]
 
