@@ -30,7 +30,7 @@ BAD_VALUE = "bad_value"
 # before a final carriage return).
 _INTEGER = r"^-?[0-9]+\z"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 LINEAGE = ["file_name", "line_no", "received_at"]
 
@@ -41,7 +41,7 @@ def strip_final_cr(line: Column) -> Column:
                   ).otherwise(line)
 
 
-def _typed(field: Column, type_name: str) -> tuple[Column, Column]:
+def typed(field: Column, type_name: str) -> tuple[Column, Column]:
     """(typed value, validity) of a non-null text field."""
     if type_name in ("int", "bigint"):
         value = field.try_cast(type_name)
@@ -50,8 +50,7 @@ def _typed(field: Column, type_name: str) -> tuple[Column, Column]:
         value = F.try_to_date(field, "yyyy-MM-dd")
         return value, field.rlike(_DATE) & value.isNotNull()
     if type_name in ("timestamp_ntz", "timestamp"):
-        parts = [F.regexp_extract(field, _TIMESTAMP, i).try_cast("int") for i in range(1, 7)]
-        value = F.try_make_timestamp_ntz(*parts)
+        value = field.try_cast("timestamp_ntz")
         if type_name == "timestamp":
             value = value.cast("timestamp")
         return value, field.rlike(_TIMESTAMP) & value.isNotNull()
@@ -68,12 +67,12 @@ def parse(lines: DataFrame, table: str) -> DataFrame:
     data = (lines.where(F.col("line_no") != 1)
                  .select("feed", *LINEAGE, text.alias("line"))
                  .withColumn("_fields", F.split(F.col("line"), ",", -1)))
-    typed, checks = [], []
+    values, checks = [], []
     for i, (name, type_name) in enumerate(columns):
         raw = F.get(F.col("_fields"), i)
         field = F.when(raw != "", raw)
-        value, valid = _typed(field, type_name)
-        typed.append(value.alias(name))
+        value, valid = typed(field, type_name)
+        values.append(value.alias(name))
         checks.append(field.isNull() | valid)
     all_valid = checks[0]
     for check in checks[1:]:
@@ -81,7 +80,7 @@ def parse(lines: DataFrame, table: str) -> DataFrame:
     reason = (F.when(F.col("line") == "", F.lit(EMPTY))
               .when(F.size("_fields") != len(columns), F.lit(FIELD_COUNT))
               .when(~all_valid, F.lit(BAD_VALUE)))
-    return data.select("feed", *LINEAGE, *typed, reason.alias("reason"))
+    return data.select("feed", *LINEAGE, *values, reason.alias("reason"))
 
 
 def of_feed(lines: DataFrame, feed: str) -> DataFrame:
@@ -107,6 +106,21 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     return parse(of_feed(lines, feed), schemas.FEEDS[feed])
 
 
+def new_lines(lines: DataFrame, accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Lines that still have to be loaded, so that each file's lines are loaded once.
+
+    Of every file one delivery counts: the one in ``accepted`` (``file_name,
+    received_at``) if there is one, else the earliest in ``lines``. A delivery may
+    arrive in parts; lines already in ``stored`` (``file_name, line_no``) are left out.
+    """
+    known = accepted.groupBy("file_name").agg(F.min("received_at").alias("_known"))
+    counts = (lines.groupBy("file_name").agg(F.min("received_at").alias("_first"))
+              .join(known, "file_name", "left")
+              .select("file_name", F.coalesce("_known", "_first").alias("_first")))
+    return (lines.join(counts, "file_name").where(F.col("received_at") == F.col("_first"))
+            .drop("_first").join(stored, ["file_name", "line_no"], "left_anti"))
+
+
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Only the earliest-received delivery of every file name.
 

@@ -4,8 +4,9 @@ Delivered lines (``feed, file_name, line_no, received_at, line``) land as
 Parquet files in a landing folder.  A Structured Streaming file source picks
 them up in arrival order and every micro-batch:
 
-* keeps the sales lines of each file's earliest delivery, skipping files an
-  earlier batch already ingested (a small registry of file names);
+* keeps the sales lines of each file's first delivery, which a registry of file
+  names and arrival times remembers. The delivery may land in several parts and
+  batches; a file delivered again adds nothing;
 * parses and cleans them with the clean-layer rules, and quarantines bad
   lines with their reason;
 * adds the batch's per-day partial totals.
@@ -72,10 +73,14 @@ class SalesStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Ingest one micro-batch of delivered lines (idempotent per batch id)."""
-        earlier = (self._read(self.files_path, self.FILES_SCHEMA)
-                   .where(F.col(BATCH) < batch_id).select("file_name"))
-        sales = fl.first_deliveries(fl.of_feed(batch, "sales_details"))
-        fresh = sales.join(earlier, "file_name", "left_anti").persist()
+        def earlier(path: str, schema: str, *columns: str) -> DataFrame:
+            return self._read(path, schema).where(F.col(BATCH) < batch_id).select(*columns)
+
+        place = ("file_name", "line_no")
+        stored = earlier(self.sales_path, self.SALES_SCHEMA, *place).union(
+            earlier(self.quarantine_path, self.QUARANTINE_SCHEMA, *place))
+        accepted = earlier(self.files_path, self.FILES_SCHEMA, "file_name", "received_at")
+        fresh = fl.new_lines(fl.of_feed(batch, "sales_details"), accepted, stored).persist()
         try:
             parsed = fl.parse(fresh, "crm_sales_details")
             self._write(fl.quarantine(parsed), self.quarantine_path, batch_id)

@@ -47,3 +47,27 @@ def test_each_file_once_across_restart(spark, tmp_path):
     totals = {r["order_date"]: (r["lines"], r["quantity"], r["sales_amount"])
               for r in stream.daily_totals().collect()}
     assert totals == {dt.date(2025, 1, 1): (2, 5, 44), dt.date(2024, 12, 28): (1, 1, 8)}
+
+
+def test_delivery_in_two_parts_keeps_every_line(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stream")
+    day = dt.datetime(2025, 1, 2, 3, 0, tzinfo=UTC)
+    lines = [f"SO{i},K1,101,20250101,20250105,20250110,30,3,10" for i in range(4)]
+    rows = [("sales_details", "sales_20250101.csv", i + 1, day, x) for i, x in enumerate([HEADER, *lines])]
+    for part in (rows[:3], rows[3:]):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        SalesStream(spark, landing, root).run_available()
+    assert sorted(r["sls_ord_num"] for r in SalesStream(spark, landing, root).ingested().collect()) == [
+        "SO0", "SO1", "SO2", "SO3"]
+
+
+def test_resent_file_adds_nothing_after_bad_first_delivery(spark, tmp_path):
+    from tessera.plans.incremental import SalesIncrements
+    from tessera.warehouse import Warehouse
+    sales = SalesIncrements(Warehouse(spark, str(tmp_path / "warehouse"), prefix="resent_"))
+    first = dt.datetime(2025, 1, 2, 3, 0, tzinfo=UTC)
+    good = "SO1,K1,101,20250101,20250105,20250110,30,3,10"
+    for at, line in ((first, "broken"), (first + dt.timedelta(hours=1), good)):
+        rows = [("sales_details", "a.csv", 1, at, HEADER), ("sales_details", "a.csv", 2, at, line)]
+        assert sales.append(spark.createDataFrame(rows, SCHEMA)).count() == 0
+    assert sales.quarantined().count() == 1
