@@ -47,6 +47,7 @@ class SalesStream:
     FILES_SCHEMA = "file_name string, received_at timestamp, batch_id bigint"
     QUARANTINE_SCHEMA = ("feed string, file_name string, received_at timestamp, line_no bigint, "
                          "reason string, batch_id bigint")
+    LANDED_SCHEMA = f"{schemas.FEED_LINES}, batch_id bigint"
     DAILY_SCHEMA = ("order_date date, lines bigint, quantity bigint, sales_amount bigint, "
                     "batch_id bigint")
 
@@ -59,6 +60,7 @@ class SalesStream:
         self.files_path = f"{root}/files"
         self.quarantine_path = f"{root}/quarantine"
         self.daily_path = f"{root}/daily_partials"
+        self.landed_path = f"{root}/landed_lines"
         self.checkpoint = f"{root}/_checkpoint"
         self.load_time = load_time
         self.files_per_trigger = files_per_trigger
@@ -80,25 +82,26 @@ class SalesStream:
         stored = earlier(self.sales_path, self.SALES_SCHEMA, *place).union(
             earlier(self.quarantine_path, self.QUARANTINE_SCHEMA, *place))
         accepted = earlier(self.files_path, self.FILES_SCHEMA, "file_name", "received_at")
-        fresh = fl.new_lines(fl.of_feed(batch, "sales_details"), accepted, stored).persist()
-        try:
-            parsed = fl.parse(fresh, "crm_sales_details")
-            self._write(fl.quarantine(parsed), self.quarantine_path, batch_id)
-            good = fl.good_rows(parsed, "crm_sales_details")
-            cleaned = clean_sales(good, self.load_time,
-                                  keep=("file_name", "line_no", "received_at"))
-            self._write(cleaned.select(*SALES_COLUMNS, "received_at", "dwh_create_date"),
-                        self.sales_path, batch_id)
-            daily = (cleaned.where(F.col("sls_order_dt").isNotNull())
-                     .groupBy(F.col("sls_order_dt").alias("order_date"))
-                     .agg(F.count(F.lit(1)).alias("lines"),
-                          F.sum("sls_quantity").alias("quantity"),
-                          F.sum("sls_sales").alias("sales_amount")))
-            self._write(daily, self.daily_path, batch_id)
-            self._write(fresh.select("file_name", "received_at").distinct(), self.files_path,
-                        batch_id)
-        finally:
-            fresh.unpersist()
+        # Written first: what is new must not be worked out again once parts of it are stored.
+        self._write(fl.new_lines(fl.of_feed(batch, "sales_details"), accepted, stored),
+                    self.landed_path, batch_id)
+        fresh = (self._read(self.landed_path, self.LANDED_SCHEMA)
+                 .where(F.col(BATCH) == batch_id).drop(BATCH))
+        parsed = fl.parse(fresh, "crm_sales_details")
+        self._write(fl.quarantine(parsed), self.quarantine_path, batch_id)
+        good = fl.good_rows(parsed, "crm_sales_details")
+        cleaned = clean_sales(good, self.load_time,
+                              keep=("file_name", "line_no", "received_at"))
+        self._write(cleaned.select(*SALES_COLUMNS, "received_at", "dwh_create_date"),
+                    self.sales_path, batch_id)
+        daily = (cleaned.where(F.col("sls_order_dt").isNotNull())
+                 .groupBy(F.col("sls_order_dt").alias("order_date"))
+                 .agg(F.count(F.lit(1)).alias("lines"),
+                      F.sum("sls_quantity").alias("quantity"),
+                      F.sum("sls_sales").alias("sales_amount")))
+        self._write(daily, self.daily_path, batch_id)
+        self._write(fresh.select("file_name", "received_at").distinct(), self.files_path,
+                    batch_id)
 
     def start(self, available_now: bool = True):
         """Start the streaming query; with ``available_now`` it processes what
