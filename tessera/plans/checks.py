@@ -9,6 +9,8 @@ count, so all of them aggregate partially before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,3 +297,20 @@ def check_duplicate_lookup_keys(spark: SparkSession, source_dir: str) -> DataFra
         part = df.select(F.lit(name).alias("lookup"), fx.fold(key).alias("lookup_key"))
         keys = part if keys is None else keys.unionByName(part)
     return duplicates(keys.where(F.col("lookup_key").isNotNull()), ["lookup", "lookup_key"])
+
+
+#: The checks whose violations a quality report counts.
+QUALITY_CHECKS = (
+    check_customer_id_unique, check_firstname_spaces, check_lastname_spaces,
+    check_product_id_unique, check_product_name_spaces, check_product_cost,
+    check_product_validity, check_due_date_encoding, check_sales_date_order,
+    check_sales_consistency, check_birthdate_range, check_orphan_locations,
+    check_category_spaces)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every quality check with its number of violations; it passed if there are none."""
+    counts = [check(spark, source_dir).agg(F.count(F.lit(1)).alias("violations"))
+              .select(F.lit(check.__name__).alias("check_name"), "violations")
+              for check in QUALITY_CHECKS]
+    return reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("violations") == 0)

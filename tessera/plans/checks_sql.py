@@ -121,3 +121,21 @@ SELECT lookup, lookup_key, count(*) AS n FROM (
   UNION ALL SELECT 'customers', CAST(customer_id AS VARCHAR) FROM g_dim_customers) k
 WHERE lookup_key IS NOT NULL
 GROUP BY lookup, lookup_key HAVING count(*) > 1""")
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, count(*) AS violations, count(*) = 0 AS passed FROM ({sql}) v"
+    for name, sql in {
+        "check_customer_id_unique": CHECK_CUSTOMER_ID_UNIQUE_SQL,
+        "check_firstname_spaces": CHECK_FIRSTNAME_SPACES_SQL,
+        "check_lastname_spaces": CHECK_LASTNAME_SPACES_SQL,
+        "check_product_id_unique": CHECK_PRODUCT_ID_UNIQUE_SQL,
+        "check_product_name_spaces": CHECK_PRODUCT_NAME_SPACES_SQL,
+        "check_product_cost": CHECK_PRODUCT_COST_SQL,
+        "check_product_validity": CHECK_PRODUCT_VALIDITY_SQL,
+        "check_due_date_encoding": CHECK_DUE_DATE_ENCODING_SQL,
+        "check_sales_date_order": CHECK_SALES_DATE_ORDER_SQL,
+        "check_sales_consistency": CHECK_SALES_CONSISTENCY_SQL,
+        "check_birthdate_range": CHECK_BIRTHDATE_RANGE_SQL,
+        "check_orphan_locations": CHECK_ORPHAN_LOCATIONS_SQL,
+        "check_category_spaces": CHECK_CATEGORY_SPACES_SQL,
+    }.items())

@@ -16,6 +16,7 @@ from tessera import schemas
 from tessera.operators import (checked_broadcast, current_versions, dense_key, left_lookup,
                                valid_on)
 from tessera.plans.silver import AS_OF, Silver
+from tessera.session import scratch_path
 
 CUSTOMER_COLUMNS = schemas.column_names(schemas.GOLD["dim_customers"])
 PRODUCT_COLUMNS = schemas.column_names(schemas.GOLD["dim_products"])
@@ -123,8 +124,13 @@ class Gold:
         self._dims: dict[str, DataFrame] = {}
 
     def _dim(self, name: str, build) -> DataFrame:
+        """The dimension, stored and read back: lookups then know its size when they
+        are planned, and broadcast a small one instead of shuffling the sales lines."""
         if name not in self._dims:
-            self._dims[name] = build()
+            rows = build()
+            path = scratch_path(rows.sparkSession, name)
+            rows.write.parquet(path)
+            self._dims[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
         return self._dims[name]
 
     @property

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import month_start
+from tessera.functions import fold, month_start
+from tessera.operators import dense_key, with_next
 from tessera.plans.gold import (CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUTES,
                                 Gold)
 from tessera.plans.silver import AS_OF, Silver
@@ -27,12 +28,6 @@ def _year(c: str = "order_date") -> Column:
     return F.year(c).cast("int")
 
 
-def _attribute(name: str) -> Column:
-    """A dimension attribute carried through a group by its key (one value
-    per key)."""
-    return F.first(name, ignorenulls=True).alias(name)
-
-
 def _sales_or_zero() -> Column:
     return F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales")
 
@@ -67,20 +62,31 @@ def months_apart(start_month: Column, month: Column) -> Column:
 class SalesReports:
     """Sales reports over a sales mart: fact lines with the attributes of the
     dimension rows their surrogate keys point to (see ``Gold.sales_mart`` and
-    :func:`mart_from_warehouse`)."""
+    :func:`mart_from_warehouse`), and over the two dimensions.  Reports per customer
+    or product aggregate numbers first and join names to the small result."""
 
-    def __init__(self, mart: DataFrame):
+    def __init__(self, mart: DataFrame, products: DataFrame, customers: DataFrame):
         self.mart = mart
+        self.products = products
+        self.customers = customers
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, source_dir: str) -> SalesReports:
         """Reports over the star schema built from a folder of raw extracts."""
-        return cls(Gold(spark, source_dir).sales_mart())
+        gold = Gold(spark, source_dir)
+        return cls(gold.sales_mart(), gold.dim_products, gold.dim_customers)
 
     @classmethod
     def from_warehouse(cls, warehouse) -> SalesReports:
         """Reports over a published warehouse's fact and stored dimensions."""
-        return cls(mart_from_warehouse(warehouse))
+        return cls(mart_from_warehouse(warehouse), warehouse.table("gold", "dim_products"),
+                   warehouse.table("gold", "dim_customers"))
+
+    def _named(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """``rows`` (one per product key or customer key) with dimension attributes."""
+        key = "product_key" if "product_key" in rows.columns else "customer_key"
+        dimension = self.products if key == "product_key" else self.customers
+        return rows.join(dimension.select(key, *attributes), key)
 
     # Trends.
 
@@ -121,15 +127,15 @@ class SalesReports:
         previous calendar year."""
         yearly = (_dated(self.mart).where(F.col("product_key").isNotNull())
                   .groupBy(_year().alias("order_year"), "product_key")
-                  .agg(_attribute("product_name"),
-                       _sales_or_zero()))
+                  .agg(_sales_or_zero()))
         product = Window.partitionBy("product_key")
         by_year = product.orderBy("order_year")
         prev_year = F.lag("order_year").over(by_year)
         prev_sales = F.when(prev_year == F.col("order_year") - 1, F.lag("sales").over(by_year))
         avg_sales = F.avg("sales").over(product)
-        out = yearly.select("order_year", "product_key", "product_name", "sales",
-                            avg_sales.alias("avg_sales"), prev_sales.alias("prev_sales"))
+        out = self._named(yearly.select("order_year", "product_key", "sales",
+                                        avg_sales.alias("avg_sales"),
+                                        prev_sales.alias("prev_sales")), "product_name")
         diff_avg = F.col("sales") - F.col("avg_sales")
         return out.select(
             "order_year", "product_key", "product_name", "sales",
@@ -170,16 +176,14 @@ class SalesReports:
         attributes = ["customer_id", "customer_number", "customer_country", "customer_gender",
                       "customer_birthdate"]
         per_order = lines.groupBy("customer_key", "order_number").agg(
-            *[_attribute(a) for a in attributes],
             F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
             F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
         per_customer = per_order.groupBy("customer_key").agg(
-            *[_attribute(a) for a in attributes],
             F.count("order_number").alias("orders"),
             F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
             F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
         products = _distinct_count(lines, "customer_key", "product_key", "products")
-        joined = per_customer.join(products, "customer_key", "left")
+        joined = self._named(per_customer.join(products, "customer_key", "left"), *attributes)
         return joined.select(
             "customer_key", "customer_id", "customer_number", "customer_country",
             "customer_gender",
@@ -196,18 +200,16 @@ class SalesReports:
         lines = self.mart.where(F.col("product_key").isNotNull())
         attributes = ["product_number", "category", "product_cost"]
         per_order = lines.groupBy("product_key", "order_number").agg(
-            *[_attribute(a) for a in attributes],
             F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
             F.sum("price").alias("price_sum"), F.count("price").alias("price_count"),
             F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
         per_product = per_order.groupBy("product_key").agg(
-            *[_attribute(a) for a in attributes],
             F.count("order_number").alias("orders"),
             F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
             F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count"),
             F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
         customers = _distinct_count(lines, "product_key", "customer_key", "customers")
-        joined = per_product.join(customers, "product_key", "left")
+        joined = self._named(per_product.join(customers, "product_key", "left"), *attributes)
         avg_price = F.when(F.col("price_count") > 0, F.col("price_sum") / F.col("price_count"))
         return joined.select(
             "product_key", "product_number", "category", "product_cost", "orders",
@@ -221,6 +223,46 @@ class SalesReports:
                      F.sum("sales_amount").alias("sales"),
                      F.count(F.lit(1)).alias("lines")))
 
+    def sales_by_order_month_and_country(self) -> DataFrame:
+        """Sales, customers and lines per order month and customer country; lines
+        without a known country form the null country."""
+        return (_dated(self.mart)
+                .groupBy(month_start("order_date").alias("order_month"), "customer_country")
+                .agg(F.sum("sales_amount").alias("sales"),
+                     F.count_distinct("customer_key").alias("customers"),
+                     F.count(F.lit(1)).alias("lines")))
+
+    def customer_rfm_scores(self, as_of=AS_OF) -> DataFrame:
+        """Customers scored 1 (worst) to 5 on days since the last order, number of
+        orders and total sales.
+
+        A score counts the fifths of all customers that are strictly worse.  That is so
+        exactly if the customer beats the one at the end of each such fifth, so four
+        customers per measure decide all scores and no task sorts everyone."""
+        lines = _dated(self.mart).where(F.col("customer_key").isNotNull())
+        orders = _distinct_count(lines, "customer_key", "order_number", "orders")
+        ranked = (lines.groupBy("customer_key")
+                  .agg(F.datediff(F.lit(as_of).cast("date"), F.max("order_date"))
+                       .alias("recency_days"), _sales_or_zero())
+                  .join(orders, "customer_key", "left")
+                  .select("customer_key", "recency_days",
+                          F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "sales"))
+        # Measured so that more is better.
+        measures = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("orders"),
+                    "monetary_score": F.col("sales")}
+        for score, measure in measures.items():
+            ranked = dense_key(ranked, [measure], f"{score}_place")
+        customers = ranked.count()
+        fifths = [-(-customers * k // 5) for k in range(1, 5)]
+        scores = []
+        for score, measure in measures.items():
+            ends = (ranked.where(F.col(f"{score}_place").isin(fifths))
+                    .select(F.col(f"{score}_place").alias("place"), measure.alias("value")))
+            value = {r["place"]: r["value"] for r in ends.collect()}
+            beaten = [F.when(measure > value[place], 1).otherwise(0) for place in fifths if customers]
+            scores.append(sum(beaten, F.lit(1)).cast("int").alias(score))
+        return ranked.select("customer_key", "recency_days", "orders", "sales", *scores)
+
     def sales_by_gender_birth_decade(self) -> DataFrame:
         """Customers and sales by gender and decade of birth."""
         decade = (F.floor(F.year("customer_birthdate") / 10) * 10).cast("int")
@@ -236,9 +278,8 @@ class SalesReports:
         Catalyst keep only the top rows per category before the shuffle."""
         per_product = (self.mart.where(F.col("product_key").isNotNull())
                        .groupBy("product_key")
-                       .agg(_attribute("category"),
-                            _attribute("product_name"),
-                            _sales_or_zero()))
+                       .agg(_sales_or_zero()))
+        per_product = self._named(per_product, "category", "product_name")
         ranking = Window.partitionBy("category").orderBy(F.col("sales").desc(),
                                                         F.col("product_key").asc())
         ranked = per_product.withColumn("rank", F.row_number().over(ranking))
@@ -250,13 +291,11 @@ class SalesReports:
         per-partition partial sort)."""
         per_customer = (self.mart.where(F.col("customer_key").isNotNull())
                         .groupBy("customer_key")
-                        .agg(_attribute("customer_number"),
-                             _attribute("customer_firstname"),
-                             _attribute("customer_lastname"),
-                             _sales_or_zero(),
+                        .agg(_sales_or_zero(),
                              F.count_distinct("order_number").alias("orders")))
         order = [F.col("sales").desc(), F.col("customer_key").asc()]
-        best = per_customer.orderBy(*order).limit(top)
+        best = self._named(per_customer.orderBy(*order).limit(top), "customer_number",
+                           "customer_firstname", "customer_lastname")
         return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                            "customer_key", "customer_number", "customer_firstname",
                            "customer_lastname", "sales", "orders")
@@ -384,6 +423,14 @@ def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return SalesReports.from_extracts(spark, source_dir).sales_by_country()
 
 
+def sales_by_order_month_and_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SalesReports.from_extracts(spark, source_dir).sales_by_order_month_and_country()
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SalesReports.from_extracts(spark, source_dir).customer_rfm_scores()
+
+
 def sales_by_gender_birth_decade(spark: SparkSession, source_dir: str) -> DataFrame:
     return SalesReports.from_extracts(spark, source_dir).sales_by_gender_birth_decade()
 
@@ -447,3 +494,61 @@ def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
         "prd_key", "versions", "first_start", "last_start",
         F.col("first.c").alias("first_cost"), F.col("last.c").alias("last_cost"),
         (F.col("last.c") - F.col("first.c")).alias("cost_change"))
+
+
+def product_version_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the validity periods of consecutive versions of a product join
+    (``seamless``), leave a ``gap`` or ``overlap``; one row per version with a next one."""
+    versions = (Silver(spark, source_dir).products
+                .where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
+                .select(fold("prd_key").alias("product_number"), "prd_id",
+                        F.col("prd_start_dt").alias("version_start"),
+                        F.col("prd_end_dt").alias("version_end")))
+    order = ["version_start", F.col("version_end").isNull(), "version_end", "prd_id"]
+    pairs = with_next(versions, F.col("product_number"), order, "version_start", "next_start")
+    gap = F.datediff("next_start", "version_end") - 1
+    return (pairs.where(F.col("next_start").isNotNull())
+            .withColumn("gap_days", gap.cast("int"))
+            .withColumn("status", F.when(F.col("gap_days") == 0, "seamless")
+                        .when(F.col("gap_days") > 0, "gap").otherwise("overlap")))
+
+
+def yearly_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, cost and margin per order year and product, from clean sales lines and
+    clean product versions.
+
+    A line costs what its product's latest version started by the order date costs.
+    Lines are first added up per product and day, so a product that most lines name is
+    a few thousand rows when its versions are joined."""
+    priced = F.col("sls_quantity").isNotNull() & F.col("sls_sales").isNotNull()
+    daily = (sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_prd_key").isNotNull())
+             .groupBy(fold("sls_prd_key").alias("product_number"), "sls_order_dt")
+             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(priced).alias("priced_lines"),
+                  F.sum(F.when(priced, F.col("sls_sales"))).alias("priced_sales"),
+                  F.sum(F.when(priced, F.col("sls_quantity"))).alias("priced_quantity")))
+    # One version per start day: the largest id, then the largest cost.
+    starts = (products.where(F.col("prd_start_dt").isNotNull())
+              .groupBy(fold("prd_key").alias("version_of"), F.col("prd_start_dt").alias("start"))
+              .agg(F.max(F.struct("prd_id", "prd_cost"))["prd_cost"].alias("unit_cost")))
+    upcoming = F.lead("start").over(Window.partitionBy("version_of").orderBy("start"))
+    versions = starts.withColumn("until", upcoming)
+    valid = ((F.col("product_number") == F.col("version_of"))
+             & (F.col("start") <= F.col("sls_order_dt"))
+             & (F.col("until").isNull() | (F.col("sls_order_dt") < F.col("until"))))
+    costed = F.col("version_of").isNotNull()
+    yearly = (daily.join(versions, valid, "left")
+              .groupBy(_year("sls_order_dt").alias("order_year"), "product_number")
+              .agg(F.sum("lines").alias("lines"),
+                   F.sum(F.when(costed, F.col("priced_lines")).otherwise(0)).alias("costed_lines"),
+                   F.sum(F.when(costed, F.col("priced_sales"))).alias("sales"),
+                   F.sum(F.col("priced_quantity") * F.col("unit_cost")).alias("cost")))
+    margin = F.col("sales") - F.col("cost")
+    return yearly.select("*", margin.alias("margin"),
+                         F.when(F.col("sales") != 0, margin / F.col("sales")).cast("double")
+                         .alias("margin_share"))
+
+
+def product_margin_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly margin per product at the cost valid on each order date."""
+    silver = Silver(spark, source_dir)
+    return yearly_margins(silver.sales, silver.products)

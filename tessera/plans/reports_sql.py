@@ -180,3 +180,50 @@ SELECT prd_key, count(*) AS versions, min(prd_start_dt) AS first_start,
        - arg_min(prd_cost, (prd_start_dt, prd_id, prd_cost)) FILTER (WHERE prd_start_dt IS NOT NULL)
          AS cost_change
 FROM s_products GROUP BY prd_key""")
+
+SALES_BY_ORDER_MONTH_AND_COUNTRY_SQL = over_gold(f"""
+SELECT {_MONTH} AS order_month, customer_country, sum(sales_amount) AS sales,
+       count(DISTINCT customer_key) AS customers, count(*) AS lines
+FROM g_mart WHERE order_date IS NOT NULL GROUP BY 1, 2""")
+
+CUSTOMER_RFM_SCORES_SQL = over_gold("""
+SELECT customer_key, recency_days, orders, sales,
+       CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER)
+         AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER)
+         AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER () AS INTEGER)
+         AS monetary_score
+FROM (SELECT customer_key, date_diff('day', max(order_date), DATE '2025-01-01') AS recency_days,
+             count(DISTINCT order_number) AS orders, coalesce(sum(sales_amount), 0) AS sales
+      FROM g_mart WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1) c""")
+
+PRODUCT_VERSION_GAPS_SQL = over_silver("""
+SELECT *, CASE WHEN gap_days = 0 THEN 'seamless' WHEN gap_days > 0 THEN 'gap' ELSE 'overlap' END
+            AS status
+FROM (SELECT *, date_diff('day', version_end, next_start) - 1 AS gap_days
+      FROM (SELECT upper(rtrim(prd_key, ' ')) AS product_number, prd_id,
+                   prd_start_dt AS version_start, prd_end_dt AS version_end,
+                   lead(prd_start_dt) OVER (PARTITION BY upper(rtrim(prd_key, ' '))
+                     ORDER BY prd_start_dt, prd_end_dt NULLS LAST, prd_id NULLS FIRST) AS next_start
+            FROM s_products WHERE prd_key IS NOT NULL AND prd_start_dt IS NOT NULL) v
+      WHERE next_start IS NOT NULL) g""")
+
+PRODUCT_MARGIN_BY_YEAR_SQL = over_silver(f"""
+, l AS (SELECT row_number() OVER () AS line, upper(rtrim(sls_prd_key, ' ')) AS product_number, *
+        FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_prd_key IS NOT NULL),
+c AS (SELECT l.*, p.prd_cost, p.prd_start_dt,
+             row_number() OVER (PARTITION BY line ORDER BY p.prd_start_dt DESC NULLS LAST,
+               p.prd_id DESC NULLS LAST, p.prd_cost DESC NULLS LAST) AS choice
+      FROM l LEFT JOIN s_products p ON upper(rtrim(p.prd_key, ' ')) = l.product_number
+                                   AND p.prd_start_dt <= l.sls_order_dt),
+k AS (SELECT *, prd_start_dt IS NOT NULL AND sls_quantity IS NOT NULL AND sls_sales IS NOT NULL
+                  AS costed
+      FROM c WHERE choice = 1)
+SELECT order_year, product_number, lines, costed_lines, sales, cost, sales - cost AS margin,
+       (sales - cost) / nullif(sales, 0) AS margin_share
+FROM (SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, product_number, count(*) AS lines,
+             count(*) FILTER (WHERE costed) AS costed_lines,
+             sum(sls_sales) FILTER (WHERE costed) AS sales,
+             sum(CAST(sls_quantity AS BIGINT) * prd_cost) FILTER (WHERE costed) AS cost
+      FROM k GROUP BY 1, 2) y""".replace("\n, ", ",\n", 1))
