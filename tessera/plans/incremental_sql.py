@@ -3,7 +3,9 @@ statements applied to the raw extract plus the good delivered lines."""
 
 from tessera import schemas
 from tessera.plans.feeds_sql import parsed_lines_sql
-from tessera.plans.silver_sql import SILVER_CUSTOMERS_SQL, SILVER_PRODUCTS_SQL
+from tessera.plans.gold_sql import FACT_SALES_SQL
+from tessera.plans.silver_sql import (LOAD_TIME_SQL, SILVER_CUSTOMERS_SQL, SILVER_PRODUCTS_SQL,
+                                      SILVER_SALES_SQL)
 
 
 def _with_delivery(clean_sql: str, table: str, feed: str) -> str:
@@ -34,3 +36,39 @@ SELECT file_name, line_no, sls_ord_num, sls_prd_key, sls_cust_id,
             ELSE sign(nullif(sls_quantity, 0)) * (abs(CAST(sls_sales AS BIGINT))
                  // abs(nullif(sls_quantity, 0))) END AS INTEGER) AS sls_price
 FROM good"""
+
+
+WAREHOUSE_INCREMENTAL_REFRESH_SQL = (
+    FACT_SALES_SQL
+    .replace(f"s_customers AS ({SILVER_CUSTOMERS_SQL})", f"s_customers AS ({CUSTOMER_UPSERT_SQL})")
+    .replace(f"s_products AS ({SILVER_PRODUCTS_SQL})", f"s_products AS ({PRODUCT_HISTORY_MERGE_SQL})")
+    .replace(f"s_sales AS ({SILVER_SALES_SQL})",
+             f"s_sales AS (SELECT * FROM ({SILVER_SALES_SQL}) loaded UNION ALL "
+             f"SELECT * EXCLUDE (file_name, line_no), {LOAD_TIME_SQL} "
+             f"FROM ({SALES_INCREMENTAL_APPEND_SQL}) added)"))
+
+# One record a customer and day, cleaned as if each day's record were a customer's newest.
+CUSTOMER_HISTORY_SQL = _with_delivery("""
+, daily AS (
+  SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date
+           ORDER BY cst_key NULLS FIRST, cst_firstname NULLS FIRST, cst_lastname NULLS FIRST,
+                    cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST) AS choice
+  FROM all_rows),
+cleaned AS (
+  SELECT cst_id, cst_create_date, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
+         trim(cst_lastname, ' ') AS cst_lastname,
+         CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married'
+              ELSE 'n/a' END AS cst_marital_status,
+         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
+              ELSE 'n/a' END AS cst_gndr
+  FROM daily WHERE choice = 1),
+details AS (
+  SELECT *, [cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr] AS d FROM cleaned),
+compared AS (
+  SELECT *, lag(d) OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST) AS before
+  FROM details)
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+       cst_create_date AS valid_from,
+       CAST(lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST)
+            - INTERVAL 1 DAY AS DATE) AS valid_to
+FROM compared WHERE d IS DISTINCT FROM before""", "crm_cust_info", "cust_info")

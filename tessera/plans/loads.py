@@ -11,6 +11,7 @@ their previous version.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tessera.plans import gold as gold_plan
 from tessera.plans.silver import AS_OF, clean_table
 from tessera.sources.csv_files import feed_path, read_feed
 from tessera.sources.tables import read_raw
-from tessera.warehouse import Warehouse, new_run_id, new_warehouse
+from tessera.warehouse import FULL_LOAD, Warehouse, new_run_id, new_warehouse
 
 SUMMARY_SCHEMA = "table_name string, rows bigint"
 VIEW_SUMMARY_SCHEMA = "view_name string, rows bigint"
@@ -77,31 +78,31 @@ def load_silver_tables(warehouse: Warehouse, run_id: str, load_time=None, as_of=
     return _run(warehouse, "silver", steps, run_id, skip, on_step)
 
 
-def fact_view_sql(warehouse: Warehouse) -> str:
-    """Definition of the published fact: clean sales lines with the stored
-    dimensions' surrogate keys (same matching rules as ``build_fact_sales``)."""
-    silver = warehouse.name("silver", "crm_sales_details")
-    products = warehouse.name("gold", "dim_products")
-    customers = warehouse.name("gold", "dim_customers")
-    return f"""
+def publish_fact_view(warehouse: Warehouse) -> None:
+    """Publish the fact: clean sales lines with the stored dimensions' surrogate keys
+    (same matching rules as ``build_fact_sales``).  It reads the versions and loads
+    that are current now, so later loads change it only when it is published again."""
+    stored = warehouse.locations()
+    sales, products, customers = versions = [
+        stored[key] for key in (("silver", "crm_sales_details"), ("gold", "dim_products"),
+                                ("gold", "dim_customers"))]
+    last = warehouse.spark.read.parquet(sales).agg(F.max(F.col("load").cast("string"))).first()[0]
+    warehouse.publish_view("gold", "fact_sales", f"""
 SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
        s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
        s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-FROM {silver} s
-LEFT JOIN {products} p ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.product_number))
-LEFT JOIN {customers} c ON s.sls_cust_id = c.customer_id"""
-
-
-def publish_fact_view(warehouse: Warehouse) -> None:
-    name = warehouse.name("gold", "fact_sales")
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {fact_view_sql(warehouse)}")
+FROM parquet.`{sales}` s
+LEFT JOIN parquet.`{products}` p ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.product_number))
+LEFT JOIN parquet.`{customers}` c ON s.sls_cust_id = c.customer_id
+WHERE s.load <= '{last or FULL_LOAD}'""", versions)
 
 
 def publish_star_schema(warehouse: Warehouse, run_id: str, skip=None,
                         on_step: StepHook | None = None) -> dict[str, int]:
     """Store both dimensions (so their keys stay fixed for every reader) and
     publish the fact as a view over the clean sales and stored dimensions.
-    Run it after every clean-layer load."""
+    Readers see the new star schema only once all of it is stored, so a failure
+    leaves the previous one.  Run it after every clean-layer load."""
     def customers() -> DataFrame:
         return gold_plan.build_dim_customers(warehouse.table("silver", "crm_cust_info"),
                                              warehouse.table("silver", "erp_cust_az12"),
@@ -110,8 +111,16 @@ def publish_star_schema(warehouse: Warehouse, run_id: str, skip=None,
     def products() -> DataFrame:
         return gold_plan.build_dim_products(warehouse.table("silver", "crm_prd_info"),
                                             warehouse.table("silver", "erp_px_cat_g1v2"))
-    rows = _run(warehouse, "gold", {"dim_customers": customers, "dim_products": products},
-                run_id, skip, on_step)
+    rows, locations = {}, {}
+    for table, build in {"dim_customers": customers, "dim_products": products}.items():
+        if skip and ("gold", table) in skip:
+            locations[table] = skip[("gold", table)]
+            continue
+        rows[table], locations[table] = warehouse.store("gold", table, build(), run_id)
+        if on_step:
+            on_step("gold", table)
+    for table, location in locations.items():
+        warehouse.point("gold", table, location)
     publish_fact_view(warehouse)
     return rows
 
@@ -187,34 +196,39 @@ def audit_timestamps(warehouse: Warehouse) -> DataFrame:
 
 
 def compare_runs(warehouse: Warehouse, first_run: str, second_run: str) -> DataFrame:
-    """Per stored table: rows after each run and whether the two stored row
-    multisets are equal (``exceptAll`` both ways)."""
+    """Per stored table: rows after each run and whether both runs stored the same rows,
+    each as often (one grouping of both versions)."""
     spark = warehouse.spark
     first = warehouse.finished(first_run)
     second = warehouse.finished(second_run)
     parts = []
-    for key in sorted(first):
-        if key not in second:
-            continue
-        layer, table = key
-        a = spark.read.parquet(first[key])
-        b = spark.read.parquet(second[key])
-        measures = [("rows_first", a), ("rows_second", b),
-                    ("only_first", a.exceptAll(b)), ("only_second", b.exceptAll(a))]
-        counted = None
-        for measure, df in measures:
-            part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(measure).alias("m"), "n")
-            counted = part if counted is None else counted.unionByName(part)
-        by_measure = {m: F.sum(F.when(F.col("m") == m, F.col("n"))) for m, _ in measures}
-        parts.append(counted.agg(
-            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
-            by_measure["rows_first"].cast("bigint").alias("rows_first"),
-            by_measure["rows_second"].cast("bigint").alias("rows_second"),
-            ((by_measure["only_first"] == 0) & (by_measure["only_second"] == 0)).alias("same")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for layer, table in sorted(first.keys() & second.keys()):
+        names = schemas.column_names(schemas.LAYERS[layer][table])
+
+        def version(location: str, in_first: int) -> DataFrame:
+            return (spark.read.parquet(location).groupBy(*names).count()
+                    .select(*names, (F.col("count") * in_first).alias("first"),
+                            (F.col("count") * (1 - in_first)).alias("second")))
+
+        both = version(first[(layer, table)], 1).union(version(second[(layer, table)], 0))
+        rows = both.groupBy(*names).agg(F.sum("first").alias("first"), F.sum("second").alias("second"))
+        parts.append(rows.agg(
+            F.coalesce(F.sum("first"), F.lit(0)).alias("rows_first"),
+            F.coalesce(F.sum("second"), F.lit(0)).alias("rows_second"),
+            (F.count_if(F.col("first") != F.col("second")) == 0).alias("same"))
+            .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def clean_up(warehouse: Warehouse) -> DataFrame:
+    """Delete the replaced copies of this run's tables; one row per clean table with its
+    rows, load time, older copies still in storage and the bytes freed."""
+    freed = warehouse.remove_replaced()
+    storage = warehouse.spark.createDataFrame(
+        [(t, len(warehouse.copies("silver", t)) - 1, freed.get(("silver", t), 0))
+         for t in schemas.TABLES], "table_name string, old_copies bigint, bytes_freed bigint")
+    return (audit_timestamps(warehouse).join(F.broadcast(storage), "table_name")
+            .select("table_name", "rows", "load_time", "old_copies", "bytes_freed"))
 
 
 # Jobs over a folder of raw Parquet extracts, each in a new warehouse under the
@@ -248,3 +262,12 @@ def audit_timestamp_from_extracts(spark: SparkSession, source_dir: str,
     load_bronze_from_extracts(warehouse, source_dir, run_id)
     load_silver_tables(warehouse, run_id, load_time)
     return audit_timestamps(warehouse)
+
+
+def storage_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the clean layer on three days and free the storage of the first two copies."""
+    warehouse = new_warehouse(spark)
+    load_bronze_from_extracts(warehouse, source_dir, new_run_id())
+    for day in ("2025-01-01", "2025-01-02", "2025-01-03"):
+        load_silver_tables(warehouse, new_run_id(), f"{day} 00:00:00", AS_OF)
+    return clean_up(warehouse)

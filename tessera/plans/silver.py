@@ -40,28 +40,31 @@ def stamp(df: DataFrame, load_time: str | _dt.datetime | None = None) -> DataFra
     return df.withColumn("dwh_create_date", load_time_literal(load_time))
 
 
-def clean_customers(raw: DataFrame, load_time=None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Newest record per customer id, names trimmed, codes decoded.  ``keep``
-    names extra columns that depend on the customer id only, carried along."""
-    ties = [c for c in raw.columns if c not in ("cst_id", "cst_create_date", *keep)]
-    latest = latest_per_key(raw, ["cst_id"], "cst_create_date", ties)
-    return stamp(latest.select(
-        *keep, "cst_id", "cst_key",
+def decode_customers(records: DataFrame) -> DataFrame:
+    """Customer records with names trimmed and codes decoded."""
+    return records.select(
+        "cst_id", "cst_key",
         F.trim("cst_firstname").alias("cst_firstname"),
         F.trim("cst_lastname").alias("cst_lastname"),
         fx.marital_status("cst_marital_status").alias("cst_marital_status"),
         fx.crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date"), load_time)
+        "cst_create_date")
+
+
+def clean_customers(raw: DataFrame, load_time=None) -> DataFrame:
+    """Newest record per customer id, names trimmed, codes decoded."""
+    ties = [c for c in raw.columns if c not in ("cst_id", "cst_create_date")]
+    latest = latest_per_key(raw, ["cst_id"], "cst_create_date", ties)
+    return stamp(decode_customers(latest), load_time)
 
 
-def clean_products(raw: DataFrame, load_time=None, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
     """Product versions with split keys, default cost, decoded line and
-    validity rebuilt from the start of the next version of the same raw key.
-    ``keep`` names extra columns that depend on the raw key only."""
-    ties = [c for c in raw.columns if c not in ("prd_start_dt", *keep)]
+    validity rebuilt from the start of the next version of the same raw key."""
+    ties = [c for c in raw.columns if c != "prd_start_dt"]
     closed = close_intervals(raw, fx.fold("prd_key"), "prd_start_dt", ties, "next_end")
     return stamp(closed.select(
-        *keep, "prd_id",
+        "prd_id",
         fx.head_replaced("prd_key", 5, "-", "_").alias("cat_id"),
         fx.from_position("prd_key", 7).alias("prd_key"),
         "prd_nm",

@@ -64,6 +64,8 @@ GOLD = {
         "shipping_date date, due_date date, sales_amount int, quantity int, price int"),
 }
 
+LAYERS = {"bronze": RAW, "silver": SILVER, "gold": GOLD}
+
 # Delivered CSV lines of later deliveries, one row per line.
 FEED_LINES = ("feed string, file_name string, line_no bigint, received_at timestamp, "
               "line string")

@@ -5,6 +5,7 @@ catalog.
 A full refresh never overwrites data in place.  Each refresh writes a new
 version folder and then points the catalog table at it, so a failed refresh
 leaves the previous version readable and a rerun never adds rows twice.
+Later deliveries add a ``load=...`` folder of their own to the current version.
 Every step appends a row to the load log (a Parquet table under the root),
 which also records the location of each finished table: a new application
 re-attaches the tables from it, and an interrupted run resumes after the
@@ -17,14 +18,26 @@ import datetime as _dt
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera import schemas
+
 LAYERS = ("bronze", "silver", "gold")
 
+#: Folder of a version's own rows; sorts before the folders of later loads.
+FULL_LOAD = "0-full"
+
 LOG_SCHEMA = ("run_id string, layer string, table_name string, status string, rows bigint, "
-              "seconds double, error string, location string, finished_at timestamp")
+              "seconds double, error string, location string, finished_at timestamp, "
+              "error_code string, error_state string, generation int")
+
+
+#: SQL state of an error that names none of its own.
+GENERAL_ERROR = "HY000"
 
 
 def new_run_id() -> str:
@@ -43,11 +56,14 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", reset: bool = False):
         """Open the warehouse under ``root``, creating the three layer
-        namespaces if needed.  ``reset`` first drops the namespaces and their
-        catalog entries (stored files are kept, as they are external)."""
+        namespaces if needed.  ``reset`` discards what the warehouse held: names,
+        log entries and accepted deliveries belong to a generation, and a new one
+        starts.  Files of earlier generations stay until an operator deletes them."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._written: dict[tuple[str, str], list[str]] = {}
+        self._published: list[str] = []
         if reset:
             for layer in LAYERS:
                 spark.sql(f"DROP DATABASE IF EXISTS {self.namespace(layer)} CASCADE")
@@ -57,6 +73,10 @@ class Warehouse:
         # An empty append creates the log folder if it is missing and changes
         # nothing otherwise, so the log is always readable.
         spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        last = self._whole_log().agg(F.max("generation")).first()[0]
+        self.generation = (last or 0) + (1 if reset else 0)
+        if reset:
+            self.log("reset", "", "", "reset", None, 0.0)
 
     # Names and paths.
 
@@ -70,7 +90,8 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}/v={version}"
 
     def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
+        """A path for data besides the layers' tables, one per generation."""
+        return "/".join([self.root, f"generation-{self.generation}", *parts])
 
     @property
     def log_path(self) -> str:
@@ -85,13 +106,10 @@ class Warehouse:
     def create_layer_tables(self, run_id: str = "empty") -> None:
         """Create every raw and clean table that does not exist yet, empty and
         with its declared schema, so readers find all twelve names."""
-        from tessera import schemas
         for layer, declared in (("bronze", schemas.RAW), ("silver", schemas.SILVER)):
             for table, ddl in declared.items():
                 if not self.exists(layer, table):
-                    empty = self.spark.createDataFrame([], ddl)
-                    _, location = self.write_version(layer, table, empty, f"{run_id}-{uuid.uuid4().hex[:6]}")
-                    self.point(layer, table, location)
+                    self.refresh(layer, table, self.spark.createDataFrame([], ddl), run_id)
 
     # Full refresh.
 
@@ -102,76 +120,116 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {name} ({schemas.LAYERS[layer][table]}) USING parquet "
+                           f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")
 
     def write_version(self, layer: str, table: str, df: DataFrame, version: str) -> tuple[int, str]:
         """Write ``df`` as a new version folder; return (rows, location).  Rows
         are counted while writing, without a second pass."""
         location = self.version_path(layer, table, version)
         observed = Observation(f"{layer}.{table}.{version}")
+        self._written.setdefault((layer, table), []).append(location)
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
-            .parquet(location)
+            .parquet(f"{location}/load={FULL_LOAD}")
         return int(observed.get["rows"]), location
 
     def refresh(self, layer: str, table: str, df: DataFrame, run_id: str) -> int:
         """Replace ``layer.table`` with ``df``: write a new version, then switch
-        the catalog to it.  Logs the outcome; on error logs it and raises
-        :class:`StepFailed`, leaving the previous version in place."""
+        the catalog to it.  On error the previous version stays in place."""
+        rows, location = self.store(layer, table, df, run_id)
+        self.point(layer, table, location)
+        return rows
+
+    def store(self, layer: str, table: str, df: DataFrame, run_id: str) -> tuple[int, str]:
+        """Write ``df`` as a new version and log the outcome; on error log its cause
+        and raise :class:`StepFailed`.  Readers see it once :meth:`point` names it."""
         started = time.monotonic()
         try:
             rows, location = self.write_version(layer, table, df, f"{run_id}-{uuid.uuid4().hex[:6]}")
-            self.point(layer, table, location)
         except Exception as exc:
+            message, code, state = root_cause(exc)
             self.log(run_id, layer, table, "failed", None, time.monotonic() - started,
-                     _first_line(exc), None)
-            raise StepFailed(f"{layer}.{table}: {_first_line(exc)}") from exc
+                     message, None, code, state)
+            raise StepFailed(f"{layer}.{table}: {message}") from exc
         self.log(run_id, layer, table, "ok", rows, time.monotonic() - started, None, location)
-        return rows
+        return rows, location
+
+    def add_load(self, layer: str, table: str, df: DataFrame, load_id: str) -> str:
+        """Add the rows of one later load to the current version, in a folder of their
+        own that a repeated load replaces; return the folder."""
+        folder = f"{self.locations()[(layer, table)]}/load={load_id}"
+        df.write.mode("overwrite").parquet(folder)
+        self.spark.catalog.refreshTable(self.name(layer, table))
+        return folder
+
+    def publish_view(self, layer: str, view: str, sql: str, versions: list[str]) -> None:
+        """Name a query over fixed stored versions, which are kept while it is published."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {sql}")
+        self._published = versions
+
+    # Storage.
+
+    def _folder(self, location: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def copies(self, layer: str, table: str) -> list[str]:
+        """Names of the version folders of a table that are in storage."""
+        files, path = self._folder(f"{self.root}/{layer}/{table}")
+        return [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+
+    def remove_replaced(self) -> dict[tuple[str, str], int]:
+        """Delete the versions that this object wrote and has replaced since, and return
+        the bytes freed per table.  Versions of other runs are never touched."""
+        current = {*self.locations().values(), *self._published}
+        freed = {}
+        for key, locations in self._written.items():
+            freed[key] = 0
+            for location in [x for x in locations if x not in current]:
+                files, path = self._folder(location)
+                if files.exists(path):
+                    freed[key] += files.getContentSummary(path).getLength()
+                    files.delete(path, True)
+                locations.remove(location)
+        return freed
 
     # Load log.
 
     def log(self, run_id: str, layer: str, table: str, status: str, rows: int | None,
-            seconds: float, error: str | None, location: str | None) -> None:
+            seconds: float, error: str | None = None, location: str | None = None,
+            error_code: str | None = None, error_state: str | None = None) -> None:
         """Append one row to the load log."""
         row = (run_id, layer, table, status, rows, float(max(seconds, 0.0)), error, location,
-               _dt.datetime.now(_dt.timezone.utc))
+               _dt.datetime.now(_dt.timezone.utc), error_code, error_state, self.generation)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(self.log_path)
 
-    def read_log(self) -> DataFrame:
+    def _whole_log(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
+    def read_log(self) -> DataFrame:
+        """The load log since the last reset."""
+        return self._whole_log().where((F.coalesce("generation", F.lit(0)) == self.generation)
+                                       & (F.col("status") != "reset"))
+
     def finished(self, run_id: str) -> dict[tuple[str, str], str]:
         """(layer, table) -> location of every table run ``run_id`` finished."""
         rows = (self.read_log().where((F.col("run_id") == run_id) & (F.col("status") == "ok"))
                 .select("layer", "table_name", "location").collect())
         return {(r["layer"], r["table_name"]): r["location"] for r in rows}
 
-    def attach(self) -> None:
-        """Register every logged table at its latest finished location (after a
-        restart of the application, whose catalog starts empty)."""
+    def locations(self) -> dict[tuple[str, str], str]:
+        """(layer, table) -> location of every table's latest finished version."""
         latest = (self.read_log().where((F.col("status") == "ok") & F.col("location").isNotNull())
                   .groupBy("layer", "table_name")
                   .agg(F.max_by("location", "finished_at").alias("location")).collect())
-        for r in latest:
-            self.point(r["layer"], r["table_name"], r["location"])
-
-    # Partitioned tables updated in place, partition by partition.
-
-    def overwrite_partitions(self, df: DataFrame, location: str, partition: str) -> None:
-        """Replace only the partitions of ``location`` that ``df`` holds rows for.
+        return {(r["layer"], r["table_name"]): r["location"] for r in latest}
 
-        The ``rebalance`` hint groups rows by partition value before writing,
-        so each value gets a few large files rather than one file per task,
-        while AQE still splits a value that holds a large share of the rows."""
-        (df.hint("rebalance", partition).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition).parquet(location))
-
-    def append_partitions(self, df: DataFrame, location: str, partition: str) -> None:
-        """Append ``df`` to ``location``, partitioned, with balanced files."""
-        df.hint("rebalance", partition).write.mode("append").partitionBy(partition) \
-            .parquet(location)
+    def attach(self) -> None:
+        """Register every logged table at its latest finished location (after a
+        restart of the application, whose catalog starts empty)."""
+        for (layer, table), location in self.locations().items():
+            self.point(layer, table, location)
 
     def read_optional(self, location: str, schema: str) -> DataFrame:
         """The Parquet data at ``location``, or no rows if nothing is there yet."""
@@ -196,7 +254,26 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
-def _first_line(exc: BaseException) -> str:
-    text = str(exc).strip() or type(exc).__name__
-    return text.splitlines()[0][:1000]
+def root_cause(exc: BaseException) -> tuple[str, str, str]:
+    """(message, code, SQL state) of what made a job fail.
+
+    Code and state are those of the innermost cause that has them; the message is
+    that cause's with the messages of all causes below it."""
+    thrown = exc.java_exception if isinstance(exc, Py4JJavaError) else getattr(exc, "_origin", None)
+    if thrown is None:
+        condition = exc.getCondition() if isinstance(exc, PySparkException) else None
+        state = exc.getSqlState() if isinstance(exc, PySparkException) else None
+        return str(exc) or type(exc).__name__, condition or type(exc).__name__, state or GENERAL_ERROR
+    gateway = SparkSession.active()._sc._gateway
+    messages, code, state = [], None, None
+    while thrown is not None:
+        condition = (thrown.getCondition()
+                     if is_instance_of(gateway, thrown, "org.apache.spark.SparkThrowable") else None)
+        if condition:
+            messages, code, state = [], condition, thrown.getSqlState()
+        message = thrown.getMessage() or thrown.toString()
+        if message not in messages:
+            messages.append(message)
+        innermost, thrown = thrown, thrown.getCause()
+    return "\n".join(messages), code or innermost.getClass().getName(), state or GENERAL_ERROR
 

@@ -62,12 +62,15 @@ def test_delivery_in_two_parts_keeps_every_line(spark, tmp_path):
 
 
 def test_resent_file_adds_nothing_after_bad_first_delivery(spark, tmp_path):
-    from tessera.plans.incremental import SalesIncrements
+    from tessera.plans.incremental import Deliveries
     from tessera.warehouse import Warehouse
-    sales = SalesIncrements(Warehouse(spark, str(tmp_path / "warehouse"), prefix="resent_"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), prefix="resent_")
+    warehouse.create_layer_tables()
+    deliveries = Deliveries(warehouse)
     first = dt.datetime(2025, 1, 2, 3, 0, tzinfo=UTC)
     good = "SO1,K1,101,20250101,20250105,20250110,30,3,10"
     for at, line in ((first, "broken"), (first + dt.timedelta(hours=1), good)):
         rows = [("sales_details", "a.csv", 1, at, HEADER), ("sales_details", "a.csv", 2, at, line)]
-        assert sales.append(spark.createDataFrame(rows, SCHEMA)).count() == 0
-    assert sales.quarantined().count() == 1
+        deliveries.apply(spark.createDataFrame(rows, SCHEMA))
+        assert warehouse.table("silver", "crm_sales_details").count() == 0
+    assert deliveries.quarantined().count() == 1

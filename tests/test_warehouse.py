@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import gold, incremental, loads
+from tessera.sources import feed_lines as fl
 from tessera.sources.tables import read_feed_lines, read_raw
 from tessera.warehouse import StepFailed, Warehouse, new_run_id
 from tests.compare import data_dir
@@ -104,20 +105,58 @@ def test_refresh_resumes_after_a_stop(spark, warehouse, tmp_path):
 def test_merges_are_idempotent(spark, warehouse):
     folder = data_dir("sf0.001")
     lines = read_feed_lines(spark, folder)
-    customers = incremental.customer_table(warehouse, buckets=8)
-    customers.initialize(read_raw(spark, folder, "crm_cust_info"))
-    customers.merge(incremental.delivered_rows(lines, "cust_info"))
-    once = multiset(customers.rows())
-    customers.merge(incremental.delivered_rows(lines, "cust_info"))
-    assert multiset(customers.rows()) == once
-    ids = [r[0] for r in once]
+    run_id = new_run_id()
+    loads.load_bronze_from_extracts(warehouse, folder, run_id)
+    loads.load_silver_tables(warehouse, run_id)
+    loads.publish_star_schema(warehouse, run_id)
+    published = warehouse.table("gold", "fact_sales").count()
+    before = warehouse.table("silver", "crm_sales_details").count()
+    tables = ("crm_cust_info", "crm_prd_info", "crm_sales_details")
+
+    deliveries = incremental.Deliveries(warehouse)
+    # A first part of the deliveries, then all of them, then all of them again.
+    first = deliveries.apply(lines.where("line_no % 3 = 0"), "2025-02-01 00:00:00")
+    rest = deliveries.apply(lines, "2025-02-01 00:00:00")
+    once = {t: multiset(warehouse.table("silver", t)) for t in tables}
+    bad = deliveries.quarantined().count()
+    assert bad > 0
+    appended = deliveries.added_sales(first + rest).count()
+    assert len(once["crm_sales_details"]) == before + appended
+    assert deliveries.added_sales(deliveries.apply(lines)).count() == 0
+    assert {t: multiset(warehouse.table("silver", t)) for t in tables} == once
+    assert deliveries.quarantined().count() == bad
+    ids = [r[0] for r in once["crm_cust_info"]]
     assert len(ids) == len(set(ids))
 
-    sales = incremental.SalesIncrements(warehouse)
-    appended = sales.append(lines).count()
-    assert appended > 0
-    assert sales.append(lines).count() == 0
-    assert sales.rows().count() == appended
+    # Customers that no delivery names keep their load time.
+    named = {r[0] for r in fl.good_rows(fl.parse_feed(lines, "cust_info"), "crm_cust_info")
+             .select("cst_id").collect()}
+    stamps = {(r[0] in named, str(r[-1])) for r in once["crm_cust_info"]}
+    assert stamps == {(True, "2025-02-01 00:00:00"), (False, "2025-01-01 00:00:00")}
+
+    # The published fact changes only when it is published again.
+    assert warehouse.table("gold", "fact_sales").count() == published
+    loads.publish_star_schema(warehouse, new_run_id())
+    assert warehouse.table("gold", "fact_sales").count() >= published + appended
+
+
+def test_reset_discards_tables_log_and_deliveries(spark, warehouse):
+    folder = data_dir("sf0.001")
+    warehouse.create_layer_tables()
+    warehouse.refresh("bronze", "crm_cust_info", read_raw(spark, folder, "crm_cust_info"), "first")
+    fresh = Warehouse(spark, warehouse.root, prefix=warehouse.prefix, reset=True)
+    assert not fresh.exists("bronze", "crm_cust_info")
+    assert fresh.read_log().count() == 0
+    fresh.attach()
+    assert not fresh.exists("bronze", "crm_cust_info")
+    assert Warehouse(spark, warehouse.root, prefix=warehouse.prefix).finished("first") == {}
+
+
+def test_cleanup_frees_only_replaced_copies_of_this_run(spark):
+    folder = data_dir("sf0.001")
+    first = loads.storage_cleanup(spark, folder).collect()
+    assert {(str(r["load_time"]), r["old_copies"]) for r in first} == {("2025-01-03 00:00:00", 0)}
+    assert all(r["bytes_freed"] > 0 and r["rows"] > 0 for r in first)
 
 
 def test_layer_tables_exist_empty_with_declared_schemas(spark, tmp_path):
