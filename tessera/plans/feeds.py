@@ -43,15 +43,18 @@ def delivery_lags(lines: DataFrame) -> DataFrame:
     """Per delivered sales file: its date, how many times and how late it first
     arrived, and the data and bad lines of that first delivery."""
     sales = fl.of_feed(lines, "sales_details")
-    per_file = (sales.groupBy("file_name")
-                .agg(F.count_distinct("received_at").alias("deliveries"),
-                     F.min("received_at").alias("first_received_at")))
-    parsed = fl.parse(fl.first_deliveries(sales), "crm_sales_details")
-    first_counts = (parsed.groupBy("file_name")
-                    .agg(F.count(F.lit(1)).alias("data_lines"),
-                         F.count_if(F.col("reason").isNotNull()).alias("bad_lines")))
+    data = fl.parse(sales, "crm_sales_details").select(
+        "file_name", "received_at", F.lit(1).alias("data"),
+        F.col("reason").isNotNull().cast("int").alias("bad"))
+    headers = sales.where(F.col("line_no") == 1).select("file_name", "received_at", F.lit(0), F.lit(0))
+    # Lines are added up per delivery first, so a large file is spread over all tasks.
+    per_delivery = (data.union(headers).groupBy("file_name", "received_at")
+                    .agg(F.sum("data").alias("data_lines"), F.sum("bad").alias("bad_lines")))
+    report = per_delivery.groupBy("file_name").agg(
+        F.count("received_at").alias("deliveries"), F.min("received_at").alias("first_received_at"),
+        F.min_by("data_lines", "received_at").alias("data_lines"),
+        F.min_by("bad_lines", "received_at").alias("bad_lines"))
     file_date = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{8})", 1), "yyyyMMdd")
-    report = per_file.join(first_counts, "file_name", "left")
     return report.select(
         "file_name", file_date.alias("file_date"), "deliveries", "first_received_at",
         F.datediff(utc_date("first_received_at"), file_date).cast("int").alias("lag_days"),
