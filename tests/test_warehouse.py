@@ -222,3 +222,11 @@ def test_first_failure_stops_the_layer_and_is_logged(spark, warehouse, tmp_path)
     assert logged == {("crm_cust_info", "ok"), ("crm_prd_info", "failed")}
     assert warehouse.table("bronze", "crm_cust_info").count() == 1
     assert warehouse.table("bronze", "crm_prd_info").count() == before
+
+
+def test_fact_joins_small_dimensions_without_shuffling_sales(spark):
+    fact = gold.fact_sales(spark, data_dir("sf0.001"))
+    fact.collect()
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "hashpartitioning" not in plan
