@@ -32,6 +32,7 @@ ROWS = 2048  #: hashed features
 KNOWN = 1 << 17  #: frequent tokens whose counts every task holds
 STEP = 4096  #: tokens in a gradient update
 SLICES = 64
+MOST = np.float32(80)  #: highest sum of weights whose exponential a softmax uses
 
 
 @dataclass(frozen=True)
@@ -107,15 +108,31 @@ def _features(unit: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    total = table[rows[:, 0]]
+    """Probabilities from the summed weights of each token's rows.
+
+    Updates leave the mean of a row's weights as it is, so sums cannot all be low; capping the high ones
+    keeps their exponentials finite.
+    """
+    total = table.take(rows[:, 0], axis=0)
     for i in range(1, rows.shape[1]):
-        total += table[rows[:, i]]
-    total -= total.max(axis=1, keepdims=True)
-    np.exp(total, out=total)
-    total /= total.sum(axis=1, keepdims=True)
+        total += table.take(rows[:, i], axis=0)
+    np.exp(np.minimum(total, MOST, out=total), out=total)
+    total /= (total @ np.ones(total.shape[1], np.float32))[:, None]
     return total
 
 
+def _group_sums(values: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """Sums of the rows between edges; neighbours are added first, then pairs of them, and so on."""
+    place = np.arange(len(values)) - np.repeat(edge[:-1], np.diff(edge))
+    left, step = np.flatnonzero(place), 1
+    while len(left):
+        odd = (place[left] & step) > 0
+        late = left[odd]
+        values[late - step] += values.take(late, axis=0)
+        left, step = left[~odd], step * 2
+    return values.take(edge[:-1], axis=0)
+
+
 def _update(table: np.ndarray, rows: np.ndarray, wanted: np.ndarray, rate: float) -> None:
     """One gradient step: move the weights of the rows used towards the wanted column.
 
@@ -125,10 +142,11 @@ def _update(table: np.ndarray, rows: np.ndarray, wanted: np.ndarray, rate: float
     error[np.arange(len(wanted)), wanted] += 1
     flat = rows[:, 1:].ravel()
     order = np.argsort(flat.astype(np.uint16), kind="stable")  # row numbers fit, and short integers sort fastest
-    edge = bounds(flat[order])
-    step = np.add.reduceat(error[order // (rows.shape[1] - 1)], edge[:-1], axis=0)
+    flat = flat[order]
+    edge = bounds(flat)
+    step = _group_sums(error.take(order // (rows.shape[1] - 1), axis=0), edge)
     # A row that many tokens of the step use moves by their mean error, times the root of their number.
-    table[flat[order][edge[:-1]]] += rate / np.sqrt(np.diff(edge))[:, None].astype(np.float32) * step
+    table[flat[edge[:-1]]] += rate / np.sqrt(np.diff(edge))[:, None].astype(np.float32) * step
 
 
 def _train(shared, rate: float):
