@@ -4,10 +4,10 @@ aggregates."""
 from tessera.operators.dedupe import latest_per_key
 from tessera.operators.history import close_intervals, current_versions, valid_on, with_next
 from tessera.operators.keys import dense_key
-from tessera.operators.lookup import anti_lookup, checked_broadcast, left_lookup
+from tessera.operators.lookup import anti_lookup, left_lookup
 from tessera.operators.quality import duplicates, profile, violations
 
 __all__ = [
-    "anti_lookup", "checked_broadcast", "close_intervals", "current_versions", "dense_key",
+    "anti_lookup", "close_intervals", "current_versions", "dense_key",
     "duplicates", "latest_per_key", "left_lookup", "profile", "valid_on", "violations", "with_next",
 ]

@@ -4,8 +4,7 @@ Unmatched rows keep nulls and duplicate keys on the lookup side multiply
 rows, as in the source views.  The join strategy is left to adaptive query
 execution, which measures the lookup side at run time and broadcasts it only
 when it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; larger
-lookups are shuffled and skewed keys split by AQE's skew-join handling.  Only a
-lookup whose row count has been checked is broadcast explicitly.
+lookups are shuffled and skewed keys split by AQE's skew-join handling.
 """
 
 from __future__ import annotations
@@ -17,16 +16,6 @@ from pyspark.sql import functions as F
 
 _LOOKUP_KEY = "__tessera_lookup_key"
 
-#: Largest row count the explicit broadcast accepts.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows (checked
-    with a count); otherwise return it unchanged for a shuffled join."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                 columns: Sequence[str | Column]) -> DataFrame:

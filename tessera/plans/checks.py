@@ -67,25 +67,25 @@ def profile_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_product_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product version ids occurring in more than one clean row."""
-    return duplicates(Silver(spark, source_dir).products, ["prd_id"])
+    return duplicates(Silver(spark, source_dir).product_attributes, ["prd_id"])
 
 
 def check_product_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean product names with leading or trailing spaces."""
-    return violations(Silver(spark, source_dir).products,
+    return violations(Silver(spark, source_dir).product_attributes,
                       fx.has_outer_spaces("prd_nm"), ["prd_nm"])
 
 
 def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean product costs that are negative or missing; zero passes."""
     cost = F.col("prd_cost")
-    return violations(Silver(spark, source_dir).products, cost.isNull() | (cost < 0),
+    return violations(Silver(spark, source_dir).product_attributes, cost.isNull() | (cost < 0),
                       ["prd_cost"])
 
 
 def profile_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct clean product lines."""
-    return profile(Silver(spark, source_dir).products, ["prd_line"])
+    return profile(Silver(spark, source_dir).product_attributes, ["prd_line"])
 
 
 def check_product_validity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera import functions as fx
 from tessera import schemas
-from tessera.operators import (checked_broadcast, current_versions, dense_key, left_lookup,
-                               valid_on)
+from tessera.operators import current_versions, dense_key, left_lookup, valid_on
 from tessera.plans.silver import AS_OF, Silver
 from tessera.session import scratch_path
 
@@ -49,12 +48,9 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
 
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with category, subcategory and maintenance.
-
-    The category table is a small reference list; it is broadcast after its
-    row count has been checked."""
+    """Current product versions with category, subcategory and maintenance."""
     current = current_versions(products, "prd_end_dt")
-    cats = checked_broadcast(categories.select("id", "cat", "subcat", "maintenance"))
+    cats = categories.select("id", "cat", "subcat", "maintenance")
     joined = left_lookup(current, cats, fx.fold(F.col("cat_id")), fx.fold(cats["id"]),
                          [cats["cat"], cats["subcat"], cats["maintenance"]])
     rows = joined.select(

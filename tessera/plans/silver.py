@@ -58,12 +58,10 @@ def clean_customers(raw: DataFrame, load_time=None) -> DataFrame:
     return stamp(decode_customers(latest), load_time)
 
 
-def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
-    """Product versions with split keys, default cost, decoded line and
-    validity rebuilt from the start of the next version of the same raw key."""
-    ties = [c for c in raw.columns if c != "prd_start_dt"]
-    closed = close_intervals(raw, fx.fold("prd_key"), "prd_start_dt", ties, "next_end")
-    return stamp(closed.select(
+def decode_products(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Product versions with split keys, default cost and decoded line. ``keep``
+    names extra input columns to carry along."""
+    return versions.select(
         "prd_id",
         fx.head_replaced("prd_key", 5, "-", "_").alias("cat_id"),
         fx.from_position("prd_key", 7).alias("prd_key"),
@@ -71,7 +69,16 @@ def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
         F.coalesce("prd_cost", F.lit(0)).alias("prd_cost"),
         fx.product_line("prd_line").alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        F.col("next_end").alias("prd_end_dt")), load_time)
+        *keep)
+
+
+def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
+    """Product versions with split keys, default cost, decoded line and
+    validity rebuilt from the start of the next version of the same raw key."""
+    ties = [c for c in raw.columns if c != "prd_start_dt"]
+    closed = close_intervals(raw, fx.fold("prd_key"), "prd_start_dt", ties, "next_end")
+    decoded = decode_products(closed, keep=("next_end",))
+    return stamp(decoded.withColumnRenamed("next_end", "prd_end_dt"), load_time)
 
 
 def _sales_columns(raw: DataFrame, swap_amounts: bool) -> list[Column]:
@@ -158,6 +165,11 @@ class Silver:
     def products(self) -> DataFrame:
         return self.table("crm_prd_info")
 
+    @property
+    def product_attributes(self) -> DataFrame:
+        """The clean products without their end date, which takes a join to find."""
+        return decode_products(self.raw.crm_prd_info)
+
     @property
     def sales(self) -> DataFrame:
         return self.table("crm_sales_details")

@@ -19,9 +19,9 @@ def pairs(module, sql_module):
     return out
 
 
-CORE = (pairs(silver, silver_sql) + pairs(gold, gold_sql) + pairs(checks, checks_sql))
-MORE = (pairs(reports, reports_sql) + pairs(feeds, feeds_sql)
-        + pairs(incremental, incremental_sql)
+CORE = (pairs(silver, silver_sql) + pairs(gold, gold_sql) + pairs(checks, checks_sql)
+        + pairs(reports, reports_sql) + pairs(feeds, feeds_sql))
+MORE = (pairs(incremental, incremental_sql)
         + [("load_silver", loads.load_silver_from_extracts, loads_sql.LOAD_SILVER_SQL),
            ("publish_gold", loads.publish_gold_from_extracts, loads_sql.PUBLISH_GOLD_SQL),
            ("audit_timestamp", loads.audit_timestamp_from_extracts,

@@ -1,10 +1,9 @@
-"""Key lookups on made-up rows: null keys, repeated keys, folded keys and the
-checked broadcast."""
+"""Key lookups on made-up rows: null keys, repeated keys and folded keys."""
 
 from pyspark.sql import functions as F
 
 from tessera import functions as fx
-from tessera.operators import anti_lookup, checked_broadcast, left_lookup
+from tessera.operators import anti_lookup, left_lookup
 
 
 def rows(df):
@@ -25,12 +24,3 @@ def test_anti_lookup_keeps_null_keys_and_ignores_null_right_keys(spark):
     right = spark.createDataFrame([("A",), (None,)], "k2 string")
     got = anti_lookup(left, right, fx.fold(F.col("k")), fx.fold(right["k2"]))
     assert rows(got.select("i")) == [(2,), (3,)]
-
-
-def test_checked_broadcast_only_below_the_limit(spark):
-    small = spark.range(10)
-    large = spark.range(1000)
-    assert "ResolvedHint" in small.transform(lambda d: checked_broadcast(d, 100)) \
-        ._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in checked_broadcast(large, 100) \
-        ._jdf.queryExecution().analyzed().toString()
