@@ -191,9 +191,11 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     occur in one text or in different ones, and overlap.
     """
     found = stored(docs.mapInArrow(_contexts(length), f"{KEYS}, start long, n int, anchor long, context long"), "anchors")
-    anchors = (found.groupBy("anchor").agg(F.count("*").alias("all"), F.min("context").alias("low"),
-                                           F.max("context").alias("high"))
-               .where(F.col("all") > 1).select("anchor", (F.col("low") == F.col("high")).alias("equal")))
+    # Stored, so that the join reads both sides from plain shuffles, which Spark can split at a hot anchor.
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("all"), F.min("context").alias("low"),
+                                                 F.max("context").alias("high"))
+                     .where(F.col("all") > 1).select("anchor", (F.col("low") == F.col("high")).alias("equal")),
+                     "anchor-groups")
     shared = stored(found.join(anchors, "anchor"), "shared-anchors")
     place = [*ROW_KEY, "start", "n"]
     equal, mixed_rows = shared.where("equal").select(*place), shared.where("not equal")
