@@ -1,7 +1,7 @@
 """Key lookups: left outer equi-joins on normalised keys.
 
 Unmatched rows keep nulls and duplicate keys on the lookup side multiply
-rows, as in the source views.  The join strategy is left to adaptive query
+rows.  The join strategy is left to adaptive query
 execution, which measures the lookup side at run time and broadcasts it only
 when it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; larger
 lookups are shuffled and skewed keys split by AQE's skew-join handling.

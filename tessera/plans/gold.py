@@ -26,8 +26,7 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
                         as_written: bool = False) -> DataFrame:
     """Clean CRM customers with ERP birthdate, gender fallback and country.
 
-    ``as_written`` keeps the CRM gender always, as the source view's constant
-    first argument to COALESCE makes the ERP fallback unreachable."""
+    ``as_written`` keeps the CRM gender always, without the ERP fallback."""
     with_demo = left_lookup(customers, demographics, fx.fold(F.col("cst_key")),
                             fx.fold(demographics["cid"]),
                             [demographics["bdate"], demographics["gen"].alias("erp_gen")])
@@ -83,7 +82,7 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
 
     Products match on the product number (case-insensitive, trailing spaces
     ignored) and customers on the customer id.  ``as_written`` matches the
-    customer id against the surrogate key instead, as the source view does.
+    customer id against the surrogate key instead.
     ``with_attributes`` also carries the matched dimension rows' attributes,
     which is what joining the fact back to its dimensions on the surrogate
     keys gives, without a second pair of joins."""
@@ -168,7 +167,7 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension with the CRM gender only, as the source view has it."""
+    """Customer dimension with the CRM gender only."""
     return Gold(spark, source_dir).dim_customers_as_written
 
 
@@ -183,7 +182,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales fact as the source view computes it: swapped amounts, customers
+    """Sales fact with swapped amounts and customers
     matched on the surrogate key."""
     return Gold(spark, source_dir).fact_sales_as_written()
 

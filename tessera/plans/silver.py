@@ -102,7 +102,7 @@ def clean_sales(raw: DataFrame, load_time=None, as_written: bool = False,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Order lines with parsed dates and reconciled amounts.  Both repairs read
     the raw values.  ``as_written`` stores repaired price under sales and
-    repaired sales under price, as the source procedure's column list does.
+    repaired sales under price.
     ``keep`` names extra input columns (such as file lineage) to carry along."""
     return stamp(raw.select(*keep, *_sales_columns(raw, as_written)), load_time)
 
@@ -212,8 +212,8 @@ def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_sales_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean order lines as the source procedure stores them: repaired price in
-    the sales column and repaired sales in the price column."""
+    """Clean order lines with swapped amounts: repaired price in the sales
+    column and repaired sales in the price column."""
     return _conform(Silver(spark, source_dir).sales_as_written(), "crm_sales_details")
 
 
