@@ -86,18 +86,19 @@ def _contexts(length: int):
 class RunIndex:
     """Matches between texts, from the run ends of their Burrows-Wheeler transform.
 
-    Suffixes are sorted by their first ``depth`` signs by doubling the sorted length.
+    Suffixes are sorted by doubling the sorted length until no two tie: only in the full order does
+    every match lead back to a run end.
     ``ranks`` keeps the order at each length, from which the length of a match follows.
     """
 
-    def __init__(self, texts: list[np.ndarray], depth: int):
+    def __init__(self, texts: list[np.ndarray]):
         self.starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         signs = np.zeros(self.starts[-1], np.int64)
         for i, (at, text) in enumerate(zip(self.starts, texts, strict=False)):
             signs[at:at + len(text)] = text
             signs[at + len(text)] = 256 + i  # each text ends in a sign of its own, so no match crosses texts
-        self.ranks, span = [(1, signs)], 1
-        while span < depth:
+        self.ranks, span, tied = [(1, signs)], 1, True
+        while tied:
             rank = self.ranks[-1][1]
             key = rank * (int(rank.max()) + 2)
             key[:-span] += rank[span:] + 1
@@ -106,6 +107,7 @@ class RunIndex:
             rank[order] = np.r_[0, np.cumsum(key[order[1:]] != key[order[:-1]])]
             span *= 2
             self.ranks.append((span, rank))
+            tied = rank.max() + 1 < len(rank)
         before = signs[order - 1]
         self.ends = np.flatnonzero(before[1:] != before[:-1])
         self.ends = np.stack([order[self.ends], order[self.ends + 1]])
@@ -127,7 +129,7 @@ def _index(length: int):
     def search(tables: list[pa.Table]) -> pa.RecordBatch:
         rows = pa.concat_tables(tables)
         texts = [np.frombuffer(t, np.uint8) for t in rows.column("bytes").to_pylist()]
-        index = RunIndex(texts, length)
+        index = RunIndex(texts)
         start, size = index.matches(length)
         mark = np.zeros(index.starts[-1] + 1, np.int64)
         np.add.at(mark, start, 1)

@@ -1,7 +1,10 @@
 """The text corpus operators against plain Python, on small made-up rows with odd cases."""
 
 from collections import Counter
+from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +49,16 @@ def test_repeated_strings(docs):
     same(found, plain.repeats(ROWS, 200), 5)
 
 
+def test_repeats_are_found_in_any_order_of_texts():
+    passage = np.random.default_rng(1).bytes(340)
+    texts = [passage + b"a" * 12, passage + b"b" * 12, passage[:270] + b"c" * 82]
+    for order in permutations(range(3)):
+        rows = pa.RecordBatch.from_pydict({"row_id": order, "row_hash": [0] * 3, "start": [0] * 3, "anchor": [7] * 3,
+                                           "bytes": [texts[i] for i in order]})
+        found = [tuple(r.values()) for b in suffix_dedup._index(200)(iter([rows])) for r in b.to_pylist()]
+        assert sorted(found) == [(0, 0, 0, 141), (1, 0, 0, 141), (2, 0, 0, 71)]
+
+
 def test_shared_lines(docs):
     found = line_dedup.drop_repeated_lines(docs).select(
         "doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256))
