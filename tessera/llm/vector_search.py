@@ -4,7 +4,8 @@ Each table projects a vector on random Gaussian directions and cuts the line int
 slots. A query looks into its own bucket and into perturbed ones, in the order of their
 estimated success (Lv et al., 2007). Candidates of all tables are scored exactly.
 Inner products are searched as distances: one more coordinate gives all stored
-vectors the same length, so the nearest one has the largest product.
+vectors of a band of similar norms the same length, so the nearest one has the largest
+product. A query visits every band. If its buckets hold too few vectors, it is compared with all.
 """
 
 from __future__ import annotations
@@ -68,8 +69,11 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
 
 
-def _buckets(hashing: Hashing, largest: float, search: bool):
-    """Map (id, vector) to a row for each bucket the vector lies in or, as a query, visits."""
+def _buckets(hashing: Hashing, largest: np.ndarray, search: bool):
+    """Map (id, vector) to a row for each bucket the vector lies in or, as a query, visits.
+
+    ``largest`` holds the largest norm of each band, in ascending order.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes, scale = None, None
@@ -79,12 +83,17 @@ def _buckets(hashing: Hashing, largest: float, search: bool):
             ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1))
             if planes is None:
                 planes, shift = hashing.planes(vectors.shape[1] + 1)
-                scale = np.random.default_rng(5).integers(1, 1 << 62, len(planes), dtype=np.int64) | 1
+                rng = np.random.default_rng(5)
+                scale = rng.integers(1, 1 << 62, len(planes), dtype=np.int64) | 1
+                marks = rng.integers(1, 1 << 62, len(largest), dtype=np.int64)
             norm = np.linalg.norm(vectors, axis=1, keepdims=True)
             if search:
                 full = np.hstack([vectors / norm, np.zeros_like(norm)])
             else:
-                full = np.hstack([vectors, np.sqrt(np.maximum(0, largest ** 2 - norm ** 2))]) / largest
+                # A norm may be rounded to just above the largest of its band.
+                band = np.searchsorted(largest, norm[:, 0] * (1 - 1e-9))
+                most = largest[band][:, None]
+                full = np.hstack([vectors, np.sqrt(np.maximum(0, most ** 2 - norm ** 2))]) / most
             place = (full @ planes.T + shift) / hashing.width
             slot = np.floor(place).astype(np.int64)
             row, table, bucket = [], [], []
@@ -95,9 +104,10 @@ def _buckets(hashing: Hashing, largest: float, search: bool):
                     for i, near in enumerate(place[:, own] - slot[:, own]):
                         steps = [sum(int(scale[own][d]) * s for d, s in x) for x in perturbations(near, hashing.probes)]
                         visited = np.array([(int(code[i]) + s + (1 << 63)) % (1 << 64) - (1 << 63) for s in steps])
+                        visited = (visited + marks[:, None]).ravel()
                         row.append(np.full(len(visited), i)), bucket.append(visited)
                 else:
-                    row.append(np.arange(len(ids))), bucket.append(code)
+                    row.append(np.arange(len(ids))), bucket.append(code + marks[band])
             row, bucket = np.concatenate(row), np.concatenate(bucket)
             for at in range(0, len(row), 4096):
                 part = row[at:at + 4096]
@@ -145,6 +155,24 @@ def usable(vector: str) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _compared(sides: dict[str, DataFrame], k: int, block: int, query_block: int) -> DataFrame:
+    """Score the queries (``asks``) of each bucket with its candidates (``has``), and keep the ``k`` best of each block."""
+    sizes = None
+    for side, most in (("has", block), ("asks", query_block)):
+        counts = sides[side].groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias(f"{side}_parts"))
+        sizes = counts if sizes is None else sizes.join(counts, "bucket")
+    sizes = stored(sizes, "bucket-sizes")
+    dealt = []
+    for side, other in (("has", "asks"), ("asks", "has")):
+        part = F.pmod(F.xxhash64("id"), F.col(f"{side}_parts")).cast("int").alias(side)
+        each = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(other)
+        dealt.append(sides[side].join(sizes, "bucket").select("id", "bucket", "vector", part, each)
+                     .select(F.xxhash64("bucket", "has", "asks").alias("group"), F.lit(side == "asks").alias("asks"),
+                             "id", "vector"))
+    return (dealt[0].union(dealt[1]).repartition("group").sortWithinPartitions("group")
+            .mapInArrow(_score(k), "query_id long, vec_id long, score double").distinct())
+
+
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, hashing: Hashing = Hashing(),
             block: int = 8192, query_block: int = 1024) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query.
@@ -153,8 +181,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, hashing: Hashin
     rank`` (from 1), ``vec_id, score``, nearest first and ties to the smaller id.
     Vectors that are null, zero or hold null or non-finite components take no part, nor do
     rows without an id; a query's own id is no candidate. Of rows with the same
-    id and vector one counts. A bucket of any size is searched whole, in blocks of at most
-    about ``block`` vectors and ``query_block`` queries.
+    id and vector one counts. A query whose buckets hold fewer than ``k`` candidates is
+    compared with all, so it gets ``k`` rows if there are as many. A bucket of any size is
+    searched whole, in blocks of at most about ``block`` vectors and ``query_block`` queries.
     """
     def ready(rows: DataFrame) -> DataFrame:
         return rows.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
@@ -162,24 +191,21 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, hashing: Hashin
 
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     candidates, asked = ready(vectors).distinct(), ready(queries).distinct()
-    largest = float(candidates.agg(F.sqrt(F.max(squares))).first()[0] or 1.0)
+    # Bands are centred on powers of two, so that vectors of norm 1 share one despite rounding.
+    bands = (candidates.select(F.sqrt(squares).alias("norm")).groupBy(F.rint(F.log2("norm")).alias("band"))
+             .agg(F.max("norm").alias("largest")).collect())
+    largest = np.sort(np.array([row["largest"] for row in bands], np.float64))
     out = "id long, bucket long, vector array<float>"
     sides = {"has": candidates.mapInArrow(_buckets(hashing, largest, False), out),
              "asks": asked.mapInArrow(_buckets(hashing, largest, True), out)}
-    sizes = None
-    for side, most in (("has", block), ("asks", query_block)):
-        counts = sides[side].groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias(f"{side}_parts"))
-        sizes = counts if sizes is None else sizes.join(counts, "bucket")
-    sizes = stored(sizes, "bucket-sizes")
-    dealt = []
-    for side, other in (("has", "asks"), ("asks", "has")):
-        part = F.pmod(F.xxhash64("id"), F.col(f"{side}_parts")).cast("int").alias(side)
-        each = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(other)
-        dealt.append(sides[side].join(sizes, "bucket").select("id", "bucket", "vector", part, each)
-                     .select(F.xxhash64("bucket", "has", "asks").alias("group"), F.lit(side == "asks").alias("asks"),
-                             "id", "vector"))
-    found = (dealt[0].union(dealt[1]).repartition("group").sortWithinPartitions("group")
-             .mapInArrow(_score(k), "query_id long, vec_id long, score double").distinct())
+    found = stored(_compared(sides, k, block, query_block), "neighbours")
+    enough = (found.groupBy(F.col("query_id").alias("id")).count()
+              .where(F.col("count") >= min(k, candidates.count())).select("id"))
+    short = stored(asked.join(enough, "id", "left_anti"), "short-queries")
+    if not short.isEmpty():
+        every = {side: rows.select("id", F.lit(0).cast("long").alias("bucket"), "vector")
+                 for side, rows in (("has", candidates), ("asks", short))}
+        found = found.union(_compared(every, k, block, query_block)).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

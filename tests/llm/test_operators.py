@@ -118,6 +118,22 @@ def test_nearest_vectors(spark):
     assert [(-r["score"], r["vec_id"]) for r in found] == scores[:3]
 
 
+def test_every_query_gets_its_neighbours(spark):
+    values = np.random.default_rng(3).standard_normal((300, 8)).astype(np.float32)
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    values[0] *= 1000  # one long vector must not hide the others
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    found = vector_search.nearest(rows.where("vec_id % 5 = 1"), rows).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 60
+    near = values @ values.T
+    np.fill_diagonal(near, -np.inf)
+    best = np.argsort(-near, axis=1)[:, :20]
+    assert np.mean([v in best[q] for q, v in zip(found["query_id"], found["vec_id"], strict=True)]) > 0.9
+    few = rows.where("vec_id between 1 and 15")
+    found = vector_search.nearest(few, few, hashing=vector_search.Hashing(width=0.1)).toPandas()
+    assert len(found) == 15 * 14 and not found.duplicated(["query_id", "vec_id"]).any()
+
+
 def test_languages(spark):
     rows = [("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5
     model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
