@@ -8,7 +8,8 @@ units by their last two bytes, and within such a unit they keep their corpus fre
 token of any text has a probability.
 
 Tasks train on their own texts by gradient updates, and Spark averages the
-weights of all tasks. Token counts cover the whole training corpus.
+weights of all tasks. Token counts cover the whole training corpus. The weight table has
+the same size for any corpus, so the model learns little from the contexts of rare tokens.
 """
 
 from __future__ import annotations
