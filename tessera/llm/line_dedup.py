@@ -2,7 +2,7 @@
 
 Line hashes are gathered like the runs of a log-structured merge tree. A new
 batch of documents merges with the runs: lines no run holds are new and
-form a run of their own, with the counts that known lines gain. Once a level
+form a run of their own. What known lines gain in counts is kept beside the runs. Once a level
 has enough runs, they are compacted into one run of the next level.
 """
 
@@ -28,12 +28,14 @@ def line_key(line: Column) -> Column:
 class LineRuns:
     """Sorted runs of ``line_hash, line_hash_2, documents, last_doc`` in levels.
 
-    ``fanout`` runs of a level are compacted into one of the next level.
+    ``fanout`` runs of a level are compacted into one of the next level. A line is in one run only;
+    ``gains`` has what later batches add to it.
     """
 
     def __init__(self, fanout: int = 4):
         self.fanout = fanout
         self.levels: list[list[DataFrame]] = []
+        self.gains: list[DataFrame] = []
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of ``doc_id`` and line hashes.
@@ -43,7 +45,17 @@ class LineRuns:
         """
         batch = (lines.select("doc_id", *HASH).distinct().groupBy(*HASH)
                  .agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_doc")))
-        self._put(0, batch)
+        runs = self._runs()
+        if runs:
+            batch = stored(batch, "line-batch")
+            held = reduce(DataFrame.unionByName, [run.select(*HASH) for run in runs])
+            self.gains.append(stored(batch.join(held, HASH, "left_semi"), "line-gains"))
+            if len(self.gains) >= self.fanout:
+                self.gains = [stored(self._merged(self.gains), "line-gains")]
+        self._put(0, self.unseen(batch))
+
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
     def _put(self, level: int, run: DataFrame) -> None:
         if len(self.levels) == level:
@@ -61,14 +73,13 @@ class LineRuns:
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Rows of ``lines`` whose hash no run holds, found by merging with each run in turn."""
-        for run in (run for level in self.levels for run in level):
+        for run in self._runs():
             lines = lines.join(run, HASH, "left_anti")
         return lines
 
     def repeated(self, min_documents: int) -> DataFrame:
         """Lines found in at least ``min_documents`` documents, with the last document holding each."""
-        runs = [run for level in self.levels for run in level]
-        return self._merged(runs).where(F.col("documents") >= min_documents)
+        return self._merged(self._runs() + self.gains).where(F.col("documents") >= min_documents)
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3, batches: int = 4) -> DataFrame:

@@ -65,6 +65,15 @@ def test_shared_lines(docs):
     same(found, plain.line_dedup(ROWS), 4)
 
 
+def test_line_runs_hold_each_line_once(spark):
+    runs = line_dedup.LineRuns(fanout=3)
+    for doc, lines in enumerate([[1, 2], [2, 3], [1, 2, 4], [2, 5], [3, 5]]):
+        runs.add(spark.createDataFrame([(doc, x, x) for x in lines], "doc_id long, line_hash long, line_hash_2 long"))
+    held = [r["line_hash"] for level in runs.levels for run in level for r in run.collect()]
+    assert sorted(held) == [1, 2, 3, 4, 5]
+    same(runs.repeated(2).select("line_hash", "documents", "last_doc"), [(1, 2, 2), (2, 4, 3), (3, 2, 4), (5, 2, 4)], 3)
+
+
 def test_contamination(spark, docs):
     items = [(1, " ".join(f"WORD{i}" for i in range(20, 35))), (2, "one"), (3, None), (4, "not in any text at all")]
     found = decontaminate.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
