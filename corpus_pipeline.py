@@ -14,9 +14,11 @@ from tessera.llm.tables import ROW_KEY, read, row_key, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no recognisable language: those that are null or have no letter."""
+    """Set each document's language to the one its text shows; drop texts without any: null or without a letter."""
     model = language_id.train(docs.where(~language_id.held_out()))
-    return docs.where(language_id.predict(spark, model)["lang"] != language_id.UNKNOWN)
+    found = language_id.predict(spark, model)["lang"]
+    # Exploded, as Spark would otherwise classify each text twice: for the filter and for the column.
+    return docs.withColumn("lang", F.explode(F.array(found))).where(F.col("lang") != language_id.UNKNOWN)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (chat_format, decontaminate, language_id, language_model, line_dedup, mixing, simhash_dedup,
                          suffix_dedup, url_filter, vector_search)
 from tests.llm import plain
@@ -150,6 +151,14 @@ def test_languages(spark):
     assert [r[0] for r in texts.select(language_id.predict(spark, model)["lang"]).collect()] == ["en", "de", "und", "und", "und"]
 
 
+def test_pipeline_sets_the_language_of_the_text(spark):
+    texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 10 + [("the dog and the cat", None), ("der Hund", "en"), ("1", "en")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"]: r["lang"] for r in kept.where("doc_id >= 20").collect()} == {20: "en", 21: "de"}
+
+
 def test_language_model_base_and_gain(spark):
     rows = [(i, ("red green blue " if i % 2 else "uno dos tres ") * 40) for i in range(60)] + [(99, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
