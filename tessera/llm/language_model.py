@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.groups import bounds
 from tessera.llm.tables import read, stored
-from tessera.llm.text import chunks, mixed, words
+from tessera.llm.text import WORDS, chunks, mixed, words
 
 END = np.uint64(0x656E64)
 SIDE = 32  #: classes, units in a class, and shared units for rare tokens
@@ -55,7 +55,9 @@ def tokenize(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Token hashes with an end token after each text, their groups, and each text's first token."""
     hashes, first, ends = words(data, offsets)
     last = np.where(data[ends - 1] - 65 < 26, data[ends - 1] + 32, data[ends - 1]).astype(np.uint64) if len(ends) else ends
-    other = data[np.maximum(ends - 2, 0)].astype(np.uint64) | np.uint64(32)
+    before = np.maximum(ends - 2, 0)
+    other = data[before].astype(np.uint64) | np.uint64(32)
+    other[~WORDS[data[before]] | np.isin(ends - 1, offsets)] = 0  # what stands before a word of one byte is not its own
     group = (mixed(last * np.uint64(256) + other) % np.uint64(SIDE)).astype(np.int64) if len(ends) else ends
     return (np.insert(hashes, first[1:], END), np.insert(group, first[1:], 0),
             first + np.arange(len(first)))

@@ -10,9 +10,11 @@ the corpus can ask for, so judging a page needs no join.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,58 +24,75 @@ from tessera.llm.tables import one_bit, read, stored
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
+#: Most hashes of a filter, and the share of keys it may take for its own unless fewer keys are to be found.
+MOST_HASHES = 8
+MISTAKES = 1 / 16
+
+
 @dataclass(frozen=True)
-class Cascade:
-    """Filters as lists of 64-bit words, with the number of hashes that all use."""
+class BloomFilter:
+    """A filter's bits as 64-bit words. Each level of a cascade hashes keys in its own way."""
 
-    filters: list[list[int]]
+    words: list[int]
     hashes: int
+    level: int
+
+    def holds(self, key: Column) -> Column:
+        """Whether the filter takes ``key`` for one of its own."""
+        # One constant, however many words there are: the optimizer turns the text into an array once.
+        table = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+        bits = bit_places(key, self.level, self.hashes, 64 * len(self.words))
+        return F.forall(bits, lambda b: F.getbit(F.get(table, F.floor(b / 64).cast("int")), (b % 64).cast("int")) == 1)
+
+
+def bit_places(key: Column, level: int, hashes: int, bits: int) -> Column:
+    """The bits that stand for a key: steps of one hash from another."""
+    first, step = (F.pmod(F.xxhash64(F.lit(2 * level + n), key), F.lit(bits)) for n in (0, 1))
+    return F.array(*[F.pmod(first + n * step, F.lit(bits)) for n in range(hashes)])
+
+
+@dataclass(frozen=True)
+class Cascade:
+    """Filters, each over the keys that the one before it takes for its own by mistake."""
+
+    filters: list[BloomFilter]
 
     def holds(self, key: Column) -> Column:
         """Whether ``key``, a key of the universe, is listed."""
         answer = F.lit(len(self.filters) % 2 == 1)
         for level in range(len(self.filters) - 1, -1, -1):
-            answer = F.when(_found(key, self.filters[level], level, self.hashes), answer).otherwise(level % 2 == 1)
+            answer = F.when(self.filters[level].holds(key), answer).otherwise(level % 2 == 1)
         return answer
 
 
-def _bit(key: Column, level: int, number: int, bits: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(level * 64 + number), key), F.lit(bits))
-
-
-def _found(key: Column, words: list[int], level: int, hashes: int) -> Column:
-    table = F.array(*[F.lit(w).cast("long") for w in words])
-    tests = []
-    for number in range(hashes):
-        bit = _bit(key, level, number, 64 * len(words))
-        word = F.get(table, F.floor(bit / 64).cast("int"))
-        tests.append(F.getbit(word, F.pmod(bit, F.lit(64)).cast("int")) == 1)
-    return reduce(Column.__and__, tests)
+def build_filter(keys: DataFrame, count: int, others: int, level: int) -> BloomFilter:
+    """A filter of the ``count`` values of ``keys(key)`` that mistakes about as many of ``others`` keys at most."""
+    mistakes = min(MISTAKES, count / max(others, 1))
+    hashes = min(MOST_HASHES, math.ceil(-math.log2(mistakes)))
+    size = math.ceil(-hashes * count / math.log(1 - mistakes ** (1 / hashes)) / 64)
+    bit = F.explode(bit_places(F.col("key"), level, hashes, 64 * size)).alias("bit")
+    rows = (keys.select(bit).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+            .agg(F.bit_or(one_bit(F.col("bit") % 64)).alias("bits")).toPandas())
+    words = np.zeros(size, np.int64)
+    words[rows["word"].to_numpy(int)] = rows["bits"]
+    return BloomFilter(words.tolist(), hashes, level)
 
 
-def build_cascade(universe: DataFrame, listed: list[str], bits_per_key: int = 16, hashes: int = 2) -> Cascade:
-    """Build the cascade of ``listed`` over the distinct, non-null ``key`` values of ``universe``.
+def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
+    """Build the cascade of ``listed(key)`` over the distinct, non-null values of ``universe(key)``.
 
-    Filters have ``bits_per_key`` bits for each key they hold, 64 at least. Only
-    filter words reach the driver: the first level's number follows the list, and
-    each further level holds a small part of the keys it is tested on.
+    The first filter gets more bits for a listed key the more other keys there are, so that it
+    mistakes about as many of them as are listed. All filters together therefore take
+    some hundred bits for a listed key at most, however large the universe, and only they reach the driver.
     """
-    keys = universe.where("key is not null").select("key").distinct().withColumn("listed", F.col("key").isin(listed))
-    keys = stored(keys, "url-keys")
-    inside, outside = keys.where("listed"), keys.where("not listed")
-    filters: list[list[int]] = []
+    outside = stored(universe.where("key is not null").distinct().join(listed, "key", "left_anti"), "url-keys")
+    inside = stored(listed.where("key is not null").select("key").distinct(), "url-listed")
+    filters: list[BloomFilter] = []
     while count := inside.count():
-        level, size = len(filters), -(-max(64, count * bits_per_key) // 64)
-        places = F.explode(F.array(*[_bit(F.col("key"), level, n, 64 * size) for n in range(hashes)]))
-        rows = (inside.select(places.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
-                .agg(F.bit_or(one_bit(F.col("bit") % 64)).alias("bits")))
-        words = [0] * size
-        for row in rows.collect():
-            words[row["word"]] = row["bits"]
-        filters.append(words)
-        mistaken = outside.where(_found(F.col("key"), words, level, hashes))
+        filters.append(build_filter(inside, count, outside.count(), len(filters)))
+        mistaken = stored(outside.where(filters[-1].holds(F.col("key"))), "url-mistaken")
         inside, outside = mistaken, inside
-    return Cascade(filters, hashes)
+    return Cascade(filters)
 
 
 def url_parts(url: str) -> tuple[Column, Column]:
@@ -114,7 +133,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], default: str = "allow"
     found = F.lit(None).cast("string")
     verdicts = sorted({verdict for verdict, _ in rules})
     keys = stored(asked.distinct(), "url-universe")
-    cascades = {v: build_cascade(keys, [rule for x, rule in rules if x == v]) for v in verdicts}
+    listed = stored(pages.sparkSession.createDataFrame(rules, "verdict string, key string"), "url-rules")
+    cascades = {v: build_cascade(keys, listed.where(F.col("verdict") == v).select("key")) for v in verdicts}
     match = F.filter(F.transform(_keys(F.col("host"), F.col("path"), lengths), lambda k: F.struct(
         k.alias("rule"), reduce(lambda rest, v: F.when(cascades[v].holds(k), v).otherwise(rest), verdicts, found)
         .alias("verdict"))), lambda x: x["verdict"].isNotNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -113,3 +114,95 @@ def conversation(turns: list[tuple]) -> tuple:
     """Of (role, text) in order: turns, their digest, and length and digest of what the assistant says."""
     learned = "".join(text or "" for role, text in turns if role == "assistant")
     return (len(turns), sha("".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)), len(learned), sha(learned))
+
+
+def tree(nodes: list[str], fanout: int) -> tuple[str | None, list[list[tuple[str, str]]]]:
+    """Root of a Merkle tree, and each node's siblings left and right, level by level."""
+    paths, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        for i, place in enumerate(places):
+            first = place // fanout * fanout
+            paths[i].append(("".join(nodes[first:place]), "".join(nodes[place + 1:first + fanout])))
+            places[i] = place // fanout
+        nodes = [sha("".join(nodes[i:i + fanout])) for i in range(0, len(nodes), fanout)]
+    return (nodes or [None])[0], paths
+
+
+def manifest(rows: list[tuple], fanout: int = 16) -> list[tuple]:
+    """Of (source, doc_id, leaf): the same with subroot, root and siblings."""
+    by_source = defaultdict(list)
+    for row in rows:
+        by_source[row[0]].append(row)
+    order = sorted(by_source, key=lambda s: (s is not None, (s or "").encode()))
+    trees = {}
+    for source in order:
+        by_source[source].sort(key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        trees[source] = tree([r[2] for r in by_source[source]], fanout)
+    root, above = tree([trees[s][0] for s in order], fanout)
+    return [(*row, trees[s][0], root, path + over) for s, over in zip(order, above, strict=True)
+            for row, path in zip(by_source[s], trees[s][1], strict=True)]
+
+
+def cheapest_edits(turns: list[tuple]) -> tuple[int, str, list[tuple]]:
+    """Of (role, text, fault) in order: cost, letters and turns of the cheapest repair that sorts first.
+
+    Keeps the best repair of the turns so far for each last role.
+    """
+    def may_follow(last, role):
+        return role == "assistant" if last == "u" else role == "user" or (role[:1] == "s" and last == "")
+
+    def offer(table, last, found):
+        if last not in table or found[:2] < table[last][:2]:
+            table[last] = found
+
+    def with_inserts(table):
+        for _ in range(3):
+            for last, (cost, letters, out) in list(table.items()):
+                for role in ("user", "assistant"):
+                    if may_follow(last, role):
+                        offer(table, role[0], (cost + 5, letters + "I", [*out, (role, "")]))
+        return table
+
+    best = with_inserts({"": (0, "", [])})
+    for role, text, fault in turns:
+        after: dict = {}
+        for last, (cost, letters, out) in best.items():
+            offer(after, last, (cost + 2, letters + "D", out))
+            if fault in ("blank", "duplicate"):
+                continue
+            extra = 5 if fault == "truncated" else 0
+            if may_follow(last, role):
+                offer(after, role[0], (cost + extra, letters + "K", [*out, (role, text)]))
+            for new in ("user", "assistant"):
+                if may_follow(last, new):
+                    offer(after, new[0], (cost + extra + 1, letters + "R", [*out, (new, text)]))
+        best = with_inserts(after)
+    return min(v for last, v in best.items() if last in ("", "a"))
+
+
+def repaired(turns: list[tuple]) -> tuple:
+    """Of (turn, role, text): missing turns, faults by kind, wrong neighbours, and the cheapest repair."""
+    turns = sorted(((t, role or "", text or "") for t, role, text in turns),
+                   key=lambda r: (r[0] is not None, r[0] or 0, r[1].encode(), r[2].encode()))
+    seen, marked = set(), []
+    for _, role, text in turns:
+        visible = text.strip(" \t\n\x0b\f\r")
+        fault = ("blank" if not visible else "duplicate" if (role, text) in seen
+                 else "truncated" if visible[-1] not in ".!?" else None)
+        seen.add((role, text))
+        marked.append((role, text, fault))
+    numbers = {t for t, _, _ in turns if t is not None}
+    wrong = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in zip(turns, turns[1:], strict=False))
+    cost, letters, out = cheapest_edits(marked)
+    faults = Counter(fault for _, _, fault in marked)
+    return (max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0, faults["blank"], faults["duplicate"],
+            faults["truncated"], wrong, cost, letters, sha("\n".join(f"{r}:{t}" for r, t in out)))
+
+
+def base_scores(docs: list[tuple], learned) -> dict:
+    """Tokens, known tokens, training tokens and log10 probability by add-one token frequencies of each text."""
+    tokens = {d: [*re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(t or "")), None] for d, t in docs}
+    counts = Counter(t for d, found in tokens.items() if learned(d) for t in found)
+    total = sum(counts.values())
+    return {d: (len(found), sum(counts[t] > 0 for t in found), total,
+                sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in found)) for d, found in tokens.items()}

@@ -92,12 +92,27 @@ def test_url_rules(spark):
     same(url_filter.judge(pages, rules), [(i, *plain.url_verdict(u, rules)) for i, u in enumerate(urls)], 5)
 
 
-def test_cascade_is_exact_with_a_crowded_filter(spark):
-    keys = spark.range(3000).select(F.col("id").cast("string").alias("key"))
-    listed = [str(i) for i in range(0, 3000, 50)]
-    cascade = url_filter.build_cascade(keys, listed, bits_per_key=2, hashes=1)
-    assert len(cascade.filters) > 2
-    assert {r[0] for r in keys.where(cascade.holds(F.col("key"))).collect()} == set(listed)
+def test_cascade_follows_the_list_and_not_the_universe(spark):
+    listed = spark.range(0, 5000, 50).select(F.concat(F.lit("key"), "id").alias("key"))
+    words = []
+    for size in (10_000, 300_000):
+        keys = spark.range(size).select(F.concat(F.lit("key"), "id").alias("key"))
+        cascade = url_filter.build_cascade(keys, listed)
+        assert len(cascade.filters) > 1
+        assert same_keys(keys.where(cascade.holds(F.col("key"))), listed)
+        words.append(sum(len(f.words) for f in cascade.filters))
+    assert words[1] < 2 * words[0]
+
+
+def same_keys(a, b):
+    return sorted(a.toPandas()["key"]) == sorted(b.toPandas()["key"])
+
+
+def test_many_rules(spark):
+    rules = [("block" if i % 2 else "allow", f"host{i}.org/") for i in range(50_000)]
+    pages = spark.createDataFrame([(i, f"https://www.host{i}.org/x") for i in range(0, 60_000, 7)], "page_id long, url string")
+    found = url_filter.judge(pages, rules, default="none").select("page_id", "verdict").collect()
+    assert all(v == (rules[p][0] if p < len(rules) else "none") for p, v in found)
 
 
 def test_chat_round_trip(spark):
@@ -170,6 +185,21 @@ def test_language_model_base_and_gain(spark):
     assert found["score"].sum() > found["base_score"].sum()
 
 
+def test_base_scores_and_independence_of_neighbours(spark):
+    texts = [*TEXTS, *["q", LONG, "x q"] * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    training = docs.where("doc_id % 3 <> 1")
+    counts = language_model.count_tokens(training)
+    found = language_model.score_texts(docs, language_model.fit(training, counts), counts).collect()
+    wanted = plain.base_scores(list(enumerate(texts)), lambda i: i % 3 != 1)
+    scores = {}
+    for row in found:
+        text = texts[row["doc_id"]] or ""
+        assert tuple(row)[1:4] == wanted[row["doc_id"]][:3]
+        assert row["base_score"] == pytest.approx(wanted[row["doc_id"]][3])
+        assert scores.setdefault(text, row["score"]) == pytest.approx(row["score"])
+
+
 @pytest.mark.parametrize("operator", [simhash_dedup.group_near_duplicates, suffix_dedup.remove_repeats,
                                       line_dedup.drop_repeated_lines])
 def test_empty_table(docs, operator):
