@@ -67,3 +67,8 @@ def from_position(c: ColumnLike, position: int) -> Column:
 def head_replaced(c: ColumnLike, length: int, old: str, new: str) -> Column:
     """The first ``length`` characters with ``old`` characters turned into ``new``."""
     return F.translate(F.substring(_col(c), 1, length), old, new)
+
+
+def raw_product_key(c: ColumnLike) -> list[Column]:
+    """Category and product number of a raw product key as the clean table has them, ready to be compared."""
+    return [fold(head_replaced(c, 5, "-", "_")), fold(from_position(c, 7))]

@@ -6,37 +6,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera import schemas
 from tessera.functions import utc_date
+from tessera.session import scratch_path
 from tessera.sources import feed_lines as fl
+from tessera.sources.line_store import LineStore, good_rows, quarantine
 from tessera.sources.tables import read_feed_lines
+from tessera.warehouse import new_run_id
 
 
-def validate_deliveries(lines: DataFrame) -> DataFrame:
-    """Bad lines of every delivery of every known feed, with the reason."""
-    bad = None
-    for feed in schemas.FEEDS:
-        part = fl.quarantine(fl.parse_feed(lines, feed))
-        bad = part if bad is None else bad.unionByName(part)
-    return bad
+def store_deliveries(lines: DataFrame, folder: str) -> LineStore:
+    """Store every line that ``folder`` does not hold yet, bad lines apart with their reason.
+
+    The lines of all feeds are judged in one pass. Every delivery of a file counts, as each is
+    loaded on its own; storing the same deliveries again adds nothing."""
+    store = LineStore(lines.sparkSession, folder)
+    place = ["feed", *fl.LINEAGE]
+    known = store.read(store.files(lines)).select(*place)
+    store.add(lines.join(known, place, "left_anti"), new_run_id())
+    return store
 
 
 def feed_line_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivered line that does not fit its feed's declared schema, with
     why: ``empty``, ``field_count`` or ``bad_value``.  Resent files are
-    checked again, since each delivery is loaded on its own."""
-    return validate_deliveries(read_feed_lines(spark, source_dir))
-
-
-def ingest_sales_lines(lines: DataFrame) -> DataFrame:
-    """Good delivered sales lines typed as the raw sales table, with their
-    file lineage; every delivery counts, so a resent file gives its rows twice."""
-    return fl.good_rows(fl.parse_feed(lines, "sales_details"), "crm_sales_details")
+    checked again, since each delivery is loaded on its own.  Read from the stored quarantine."""
+    return quarantine(store_deliveries(read_feed_lines(spark, source_dir), scratch_path(spark, "lines")).read())
 
 
 def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered sales lines parsed into the raw sales schema by position."""
-    return ingest_sales_lines(read_feed_lines(spark, source_dir))
+    """Delivered sales lines parsed into the raw sales schema by position, with their file lineage.
+
+    Every delivery counts, so a resent file gives its rows twice. Bad lines of all feeds stay in the
+    stored quarantine."""
+    store = store_deliveries(read_feed_lines(spark, source_dir), scratch_path(spark, "lines"))
+    return good_rows(store.read(), "sales_details")
 
 
 def delivery_lags(lines: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@ published star schema, each table replaced by a full refresh and logged.
 
 Layers run in dependency order.  Tables within a layer are independent
 Spark jobs; each is one scan, projection (plus a window for two of them) and
-write, with no shuffle beyond the windows' own.  The first failure is
+write, with no shuffle beyond the windows' own and that of bucketed tables.  The first failure is
 logged, stops the layer and is raised; the tables not yet refreshed keep
 their previous version.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from functools import reduce
 
@@ -21,7 +22,7 @@ from tessera.plans import gold as gold_plan
 from tessera.plans.silver import AS_OF, clean_table
 from tessera.sources.csv_files import feed_path, read_feed
 from tessera.sources.tables import read_raw
-from tessera.warehouse import FULL_LOAD, Warehouse, new_run_id, new_warehouse
+from tessera.warehouse import Warehouse, new_run_id, new_warehouse
 
 SUMMARY_SCHEMA = "table_name string, rows bigint"
 VIEW_SUMMARY_SCHEMA = "view_name string, rows bigint"
@@ -34,14 +35,13 @@ def _summary(spark: SparkSession, rows: dict[str, int], schema: str = SUMMARY_SC
 
 
 def _run(warehouse: Warehouse, layer: str, steps: dict[str, Callable[[], DataFrame]],
-         run_id: str, skip: dict[tuple[str, str], str] | None = None,
+         run_id: str, skip: dict[tuple[str, str], list[str]] | None = None,
          on_step: StepHook | None = None) -> dict[str, int]:
-    """Refresh each table of ``steps`` in order; tables in ``skip`` (finished
-    earlier by the same run) are only re-pointed at their stored version."""
+    """Refresh each table of ``steps`` in order, but those in ``skip``, which the same
+    run finished earlier."""
     rows = {}
     for table, build in steps.items():
         if skip and (layer, table) in skip:
-            warehouse.point(layer, table, skip[(layer, table)])
             continue
         rows[table] = warehouse.refresh(layer, table, build(), run_id)
         if on_step:
@@ -78,62 +78,44 @@ def load_silver_tables(warehouse: Warehouse, run_id: str, load_time=None, as_of=
     return _run(warehouse, "silver", steps, run_id, skip, on_step)
 
 
-def publish_fact_view(warehouse: Warehouse) -> None:
-    """Publish the fact: clean sales lines with the stored dimensions' surrogate keys
-    (same matching rules as ``build_fact_sales``).  It reads the versions and loads
-    that are current now, so later loads change it only when it is published again."""
-    stored = warehouse.locations()
-    sales, products, customers = versions = [
-        stored[key] for key in (("silver", "crm_sales_details"), ("gold", "dim_products"),
-                                ("gold", "dim_customers"))]
-    last = warehouse.spark.read.parquet(sales).agg(F.max(F.col("load").cast("string"))).first()[0]
-    warehouse.publish_view("gold", "fact_sales", f"""
-SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-FROM parquet.`{sales}` s
-LEFT JOIN parquet.`{products}` p ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.product_number))
-LEFT JOIN parquet.`{customers}` c ON s.sls_cust_id = c.customer_id
-WHERE s.load <= '{last or FULL_LOAD}'""", versions)
-
-
 def publish_star_schema(warehouse: Warehouse, run_id: str, skip=None,
                         on_step: StepHook | None = None) -> dict[str, int]:
-    """Store both dimensions (so their keys stay fixed for every reader) and
-    publish the fact as a view over the clean sales and stored dimensions.
-    Readers see the new star schema only once all of it is stored, so a failure
-    leaves the previous one.  Run it after every clean-layer load."""
-    def customers() -> DataFrame:
-        return gold_plan.build_dim_customers(warehouse.table("silver", "crm_cust_info"),
-                                             warehouse.table("silver", "erp_cust_az12"),
-                                             warehouse.table("silver", "erp_loc_a101"))
-
-    def products() -> DataFrame:
-        return gold_plan.build_dim_products(warehouse.table("silver", "crm_prd_info"),
-                                            warehouse.table("silver", "erp_px_cat_g1v2"))
-    rows, locations = {}, {}
-    for table, build in {"dim_customers": customers, "dim_products": products}.items():
+    """Build both dimensions and the sales fact from the clean tables and publish them together.
+
+    All three are stored first and then switched in one step, so readers never see keys of
+    different publishes together, and a failure at any point leaves the previous star schema. Reading
+    the stored fact joins nothing. Run it after every clean-layer load."""
+    started, base = time.monotonic(), warehouse.state()
+    folders: dict[str, list[str]] = {}
+
+    def clean(table: str) -> DataFrame:
+        return warehouse.table("silver", table, base)
+
+    def stored(table: str) -> DataFrame:
+        return warehouse.read_folders("gold", table, folders[table])
+
+    steps = {
+        "dim_customers": lambda: gold_plan.build_dim_customers(
+            clean("crm_cust_info"), clean("erp_cust_az12"), clean("erp_loc_a101")),
+        "dim_products": lambda: gold_plan.build_dim_products(clean("crm_prd_info"), clean("erp_px_cat_g1v2")),
+        "fact_sales": lambda: gold_plan.build_fact_sales(
+            clean("crm_sales_details"), stored("dim_products"), stored("dim_customers")),
+    }
+    rows = {}
+    for table, build in steps.items():
         if skip and ("gold", table) in skip:
-            locations[table] = skip[("gold", table)]
+            folders[table] = skip[("gold", table)]
             continue
-        rows[table], locations[table] = warehouse.store("gold", table, build(), run_id)
+        rows[table], folders[table] = warehouse.store("gold", table, build(), run_id)
         if on_step:
-            on_step("gold", table)
-    for table, location in locations.items():
-        warehouse.point("gold", table, location)
-    publish_fact_view(warehouse)
+            try:
+                on_step("gold", table)
+            except Exception as exc:
+                warehouse.fail(exc, run_id, "gold", table, started)
+    warehouse.commit(base, run_id, {f"gold.{table}": f for table, f in folders.items()}, layer="gold", status="published")
     return rows
 
 
-def reattach(warehouse: Warehouse) -> None:
-    """Register a stored warehouse in this application's catalog: every table
-    at its latest finished version, and the fact view if its inputs exist."""
-    warehouse.attach()
-    needed = [("silver", "crm_sales_details"), ("gold", "dim_products"), ("gold", "dim_customers")]
-    if all(warehouse.exists(layer, table) for layer, table in needed):
-        publish_fact_view(warehouse)
-
-
 # Jobs returning what they stored.
 
 def load_bronze(spark: SparkSession, warehouse: Warehouse, source_root: str,
@@ -154,9 +136,7 @@ def load_silver(spark: SparkSession, warehouse: Warehouse, run_id: str | None =
 def publish_gold(spark: SparkSession, warehouse: Warehouse,
                  run_id: str | None = None) -> DataFrame:
     """Publish the dimensions and the fact; one row per published name."""
-    rows = publish_star_schema(warehouse, run_id or new_run_id())
-    fact = warehouse.table("gold", "fact_sales").count()
-    return _summary(spark, {**rows, "fact_sales": fact}, VIEW_SUMMARY_SCHEMA)
+    return _summary(spark, publish_star_schema(warehouse, run_id or new_run_id()), VIEW_SUMMARY_SCHEMA)
 
 
 def load_log(warehouse: Warehouse, run_id: str) -> DataFrame:
@@ -205,8 +185,8 @@ def compare_runs(warehouse: Warehouse, first_run: str, second_run: str) -> DataF
     for layer, table in sorted(first.keys() & second.keys()):
         names = schemas.column_names(schemas.LAYERS[layer][table])
 
-        def version(location: str, in_first: int) -> DataFrame:
-            return (spark.read.parquet(location).groupBy(*names).count()
+        def version(folders: list[str], in_first: int) -> DataFrame:
+            return (warehouse.read_folders(layer, table, folders).groupBy(*names).count()
                     .select(*names, (F.col("count") * in_first).alias("first"),
                             (F.col("count") * (1 - in_first)).alias("second")))
 
@@ -225,7 +205,7 @@ def clean_up(warehouse: Warehouse) -> DataFrame:
     rows, load time, older copies still in storage and the bytes freed."""
     freed = warehouse.remove_replaced()
     storage = warehouse.spark.createDataFrame(
-        [(t, len(warehouse.copies("silver", t)) - 1, freed.get(("silver", t), 0))
+        [(t, len(warehouse.copies("silver", t)) - 1, freed.get(f"silver.{t}", 0))
          for t in schemas.TABLES], "table_name string, old_copies bigint, bytes_freed bigint")
     return (audit_timestamps(warehouse).join(F.broadcast(storage), "table_name")
             .select("table_name", "rows", "load_time", "old_copies", "bytes_freed"))

@@ -9,6 +9,7 @@ Parquet scan.  The clean tables keep the raw table names.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,6 +108,20 @@ def clean_sales(raw: DataFrame, load_time=None, as_written: bool = False,
     return stamp(raw.select(*keep, *_sales_columns(raw, as_written)), load_time)
 
 
+def can_clean_sales() -> Column:
+    """Whether `clean_sales` takes a raw line: it stops at an impossible date or an amount beyond an int."""
+    def real_date(name: str) -> Column:
+        return F.try_to_date(F.col(name).cast("string"), "yyyyMMdd").isNotNull() & F.col(name).between(
+            fx.EIGHT_DIGITS, 99_999_999)
+    sales, quantity, price = (F.col(c).cast("bigint") for c in ("sls_sales", "sls_quantity", "sls_price"))
+    derived = F.call_function("div", F.abs(sales), F.nullif(quantity, F.lit(0)))
+    fits = [F.col("sls_order_dt").isNull() | (F.col("sls_order_dt") < fx.EIGHT_DIGITS) | real_date("sls_order_dt"),
+            *[F.col(c).isNull() | real_date(c) for c in ("sls_ship_dt", "sls_due_dt")],
+            F.coalesce((quantity * F.abs(price)).between(fx.INT_MIN, fx.INT_MAX), F.lit(True)),
+            F.coalesce((price > 0) | derived.between(fx.INT_MIN, fx.INT_MAX), F.lit(True))]
+    return reduce(Column.__and__, fits)
+
+
 def clean_demographics(raw: DataFrame, as_of=AS_OF, load_time=None) -> DataFrame:
     """Conformed customer number, impossible birthdates nulled, gender decoded."""
     return stamp(raw.select(

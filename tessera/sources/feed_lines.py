@@ -57,30 +57,41 @@ def typed(field: Column, type_name: str) -> tuple[Column, Column]:
     return field, F.lit(True)
 
 
-def parse(lines: DataFrame, table: str) -> DataFrame:
-    """Data lines of ``lines`` parsed into raw table ``table``'s columns.
-
-    Returns the lineage columns, ``feed``, every typed column and ``reason``:
-    null for a good line, else why it is bad.  Header lines are dropped."""
+def _read_fields(table: str) -> tuple[list[Column], Column]:
+    """(typed columns of ``table``, why a line is bad or null)."""
     columns = schemas.columns(schemas.RAW[table])
     text = strip_final_cr(F.col("line"))
-    data = (lines.where(F.col("line_no") != 1)
-                 .select("feed", *LINEAGE, text.alias("line"))
-                 .withColumn("_fields", F.split(F.col("line"), ",", -1)))
-    values, checks = [], []
+    fields = F.split(text, ",", -1)
+    values, valid = [], F.lit(True)
     for i, (name, type_name) in enumerate(columns):
-        raw = F.get(F.col("_fields"), i)
+        raw = F.get(fields, i)
         field = F.when(raw != "", raw)
-        value, valid = typed(field, type_name)
+        value, fits = typed(field, type_name)
         values.append(value.alias(name))
-        checks.append(field.isNull() | valid)
-    all_valid = checks[0]
-    for check in checks[1:]:
-        all_valid = all_valid & check
-    reason = (F.when(F.col("line") == "", F.lit(EMPTY))
-              .when(F.size("_fields") != len(columns), F.lit(FIELD_COUNT))
-              .when(~all_valid, F.lit(BAD_VALUE)))
-    return data.select("feed", *LINEAGE, *values, reason.alias("reason"))
+        valid = valid & (field.isNull() | fits)
+    reason = (F.when(text == "", F.lit(EMPTY)).when(F.size(fields) != len(columns), F.lit(FIELD_COUNT))
+              .when(~valid, F.lit(BAD_VALUE)))
+    return values, reason
+
+
+def parse(lines: DataFrame, table: str) -> DataFrame:
+    """Data lines of ``lines`` parsed into raw table ``table``'s columns.
+
+    Returns the lineage columns, ``feed``, every typed column and ``reason``:
+    null for a good line, else why it is bad.  Header lines are dropped."""
+    values, reason = _read_fields(table)
+    return lines.where(F.col("line_no") != 1).select("feed", *LINEAGE, *values, reason.alias("reason"))
+
+
+def judge(lines: DataFrame) -> DataFrame:
+    """Lines of all known feeds in one pass, with the ``reason`` why a line is bad.
+
+    Each line is held against its own feed's table; good lines and headers have no reason."""
+    reason = F.lit(None).cast("string")
+    for feed, table in schemas.FEEDS.items():
+        reason = F.when(F.col("feed") == feed, _read_fields(table)[1]).otherwise(reason)
+    return (lines.where(F.col("feed").isin(*schemas.FEEDS))
+            .withColumn("reason", F.when(F.col("line_no") != 1, reason)))
 
 
 def of_feed(lines: DataFrame, feed: str) -> DataFrame:
@@ -119,15 +130,3 @@ def new_lines(lines: DataFrame, accepted: DataFrame, stored: DataFrame) -> DataF
               .select("file_name", F.coalesce("_known", "_first").alias("_first")))
     return (lines.join(counts, "file_name").where(F.col("received_at") == F.col("_first"))
             .drop("_first").join(stored, ["file_name", "line_no"], "left_anti"))
-
-
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Only the earliest-received delivery of every file name.
-
-    The earliest arrival per file is one small aggregate row per file; the
-    lines keep theirs through a join on the file name, so no file's lines are
-    gathered in one place."""
-    first = lines.groupBy("file_name").agg(F.min("received_at").alias("_first"))
-    return (lines.join(first, "file_name")
-                 .where(F.col("received_at") == F.col("_first"))
-                 .drop("_first"))

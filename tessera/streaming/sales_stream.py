@@ -4,16 +4,14 @@ Delivered lines (``feed, file_name, line_no, received_at, line``) land as
 Parquet files in a landing folder.  A Structured Streaming file source picks
 them up in arrival order and every micro-batch:
 
-* keeps the sales lines of each file's first delivery, which a registry of file
-  names and arrival times remembers. The delivery may land in several parts and
-  batches; a file delivered again adds nothing;
-* parses and cleans them with the clean-layer rules, and quarantines bad
-  lines with their reason;
+* keeps the sales lines of each file's first delivery and stores them, bad lines apart with
+  their reason. The delivery may land in several parts and batches; a file delivered
+  again adds nothing. Only what was stored of the batch's own files is read for this;
+* parses and cleans the good lines with the clean-layer rules;
 * adds the batch's per-day partial totals.
 
-All outputs are partitioned by batch id and written with a dynamic
-partition overwrite, and the registry consulted excludes the batch's own
-entries.  A batch replayed after a failure therefore rewrites exactly what
+All outputs are partitioned by batch and written with a dynamic
+partition overwrite, and the stored lines consulted exclude the batch's own.  A batch replayed after a failure therefore rewrites exactly what
 it wrote before: with the checkpoint's offsets, every file is ingested
 exactly once across stops and restarts.  Late files are ingested whenever
 they arrive, and their lines count toward their own order dates.
@@ -27,6 +25,7 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.plans.silver import clean_sales
 from tessera.sources import feed_lines as fl
+from tessera.sources.line_store import LineStore, good_rows, quarantine
 from tessera.warehouse import read_parquet_or_empty
 
 BATCH = "batch_id"
@@ -44,10 +43,6 @@ class SalesStream:
                     "sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, sls_due_dt date, "
                     "sls_sales int, sls_quantity int, sls_price int, received_at timestamp, "
                     "dwh_create_date timestamp_ntz, batch_id bigint")
-    FILES_SCHEMA = "file_name string, received_at timestamp, batch_id bigint"
-    QUARANTINE_SCHEMA = ("feed string, file_name string, received_at timestamp, line_no bigint, "
-                         "reason string, batch_id bigint")
-    LANDED_SCHEMA = f"{schemas.FEED_LINES}, batch_id bigint"
     DAILY_SCHEMA = ("order_date date, lines bigint, quantity bigint, sales_amount bigint, "
                     "batch_id bigint")
 
@@ -57,10 +52,8 @@ class SalesStream:
         self.landing = landing
         root = root.rstrip("/")
         self.sales_path = f"{root}/sales"
-        self.files_path = f"{root}/files"
-        self.quarantine_path = f"{root}/quarantine"
         self.daily_path = f"{root}/daily_partials"
-        self.landed_path = f"{root}/landed_lines"
+        self.lines = LineStore(spark, f"{root}/lines")
         self.checkpoint = f"{root}/_checkpoint"
         self.load_time = load_time
         self.files_per_trigger = files_per_trigger
@@ -75,21 +68,13 @@ class SalesStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Ingest one micro-batch of delivered lines (idempotent per batch id)."""
-        def earlier(path: str, schema: str, *columns: str) -> DataFrame:
-            return self._read(path, schema).where(F.col(BATCH) < batch_id).select(*columns)
-
-        place = ("file_name", "line_no")
-        stored = earlier(self.sales_path, self.SALES_SCHEMA, *place).union(
-            earlier(self.quarantine_path, self.QUARANTINE_SCHEMA, *place))
-        accepted = earlier(self.files_path, self.FILES_SCHEMA, "file_name", "received_at")
+        sales, load = fl.of_feed(batch, "sales_details"), f"{batch_id:012d}"
+        files = self.lines.files(sales)
+        known = self.lines.read(files).where(F.col("load") < load)
         # Written first: what is new must not be worked out again once parts of it are stored.
-        self._write(fl.new_lines(fl.of_feed(batch, "sales_details"), accepted, stored),
-                    self.landed_path, batch_id)
-        fresh = (self._read(self.landed_path, self.LANDED_SCHEMA)
-                 .where(F.col(BATCH) == batch_id).drop(BATCH))
-        parsed = fl.parse(fresh, "crm_sales_details")
-        self._write(fl.quarantine(parsed), self.quarantine_path, batch_id)
-        good = fl.good_rows(parsed, "crm_sales_details")
+        self.lines.add(fl.new_lines(sales, known.select("file_name", "received_at").distinct(),
+                                    known.select("file_name", "line_no")), load)
+        good = good_rows(self.lines.of_load(files, load), "sales_details")
         cleaned = clean_sales(good, self.load_time,
                               keep=("file_name", "line_no", "received_at"))
         self._write(cleaned.select(*SALES_COLUMNS, "received_at", "dwh_create_date"),
@@ -100,8 +85,6 @@ class SalesStream:
                       F.sum("sls_quantity").alias("quantity"),
                       F.sum("sls_sales").alias("sales_amount")))
         self._write(daily, self.daily_path, batch_id)
-        self._write(fresh.select("file_name", "received_at").distinct(), self.files_path,
-                    batch_id)
 
     def start(self, available_now: bool = True):
         """Start the streaming query; with ``available_now`` it processes what
@@ -129,7 +112,8 @@ class SalesStream:
         return self._read(self.sales_path, self.SALES_SCHEMA).select(*SALES_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        return self._read(self.quarantine_path, self.QUARANTINE_SCHEMA)
+        """Bad lines with their reason."""
+        return quarantine(self.lines.read())
 
     def daily_totals(self) -> DataFrame:
         """Sales totals per order date over everything ingested so far."""

@@ -68,11 +68,3 @@ def test_dates_and_timestamps_are_checked(spark):
     assert got[2]["prd_start_dt"] == dt.datetime(2025, 1, 6)
     assert got[3]["reason"] == "bad_value"
     assert got[4]["reason"] == "bad_value"
-
-
-def test_first_delivery_only(spark):
-    early = lines(spark, [HEADER, "SO1,K1,101,20250101,20250105,20250110,30,3,10"])
-    late = lines(spark, [HEADER, "SO1,K1,101,20250101,20250105,20250110,30,3,10"],
-                 received_at=AT + dt.timedelta(days=2))
-    got = fl.first_deliveries(early.unionByName(late)).select("received_at").distinct().collect()
-    assert [r[0].replace(tzinfo=None) for r in got] == [AT.replace(tzinfo=None)]

@@ -96,9 +96,9 @@ def test_refresh_resumes_after_a_stop(spark, warehouse, tmp_path):
     fact = loads.refresh_warehouse(spark, warehouse, feed_root, run_id,
                                    on_step=lambda layer, table: redone.append((layer, table)))
     assert not set(redone) & set(steps)
-    assert len(steps) + len(redone) == 14
+    assert len(steps) + len(redone) == 15
     finished = warehouse.read_log().where((F.col("run_id") == run_id) & (F.col("status") == "ok"))
-    assert finished.count() == 14
+    assert finished.count() == 15
     assert fact.count() == gold.fact_sales(spark, folder).count()
 
 
@@ -192,11 +192,9 @@ def test_reattach_publishes_the_same_star_schema(spark, warehouse):
     # The same root opened under other namespace names stands in for a new
     # application, whose catalog starts empty.
     reopened = Warehouse(spark, warehouse.root, prefix="reopened_")
-    loads.reattach(reopened)
-    assert multiset(reopened.table("gold", "fact_sales")) == \
-        multiset(warehouse.table("gold", "fact_sales"))
-    assert multiset(reopened.table("gold", "dim_customers")) == \
-        multiset(warehouse.table("gold", "dim_customers"))
+    reopened.attach()
+    for table in ("fact_sales", "dim_customers"):
+        assert multiset(spark.table(f"reopened_gold.{table}")) == multiset(warehouse.table("gold", table))
 
 
 def test_first_failure_stops_the_layer_and_is_logged(spark, warehouse, tmp_path):
