@@ -3,7 +3,7 @@ statements applied to the raw extract plus the good delivered lines."""
 
 from tessera import schemas
 from tessera.plans.feeds_sql import parsed_lines_sql
-from tessera.plans.gold_sql import FACT_SALES_SQL
+from tessera.plans.gold_sql import over_gold
 from tessera.plans.silver_sql import (LOAD_TIME_SQL, SILVER_CUSTOMERS_SQL, SILVER_PRODUCTS_SQL,
                                       SILVER_SALES_SQL)
 
@@ -38,14 +38,27 @@ SELECT file_name, line_no, sls_ord_num, sls_prd_key, sls_cust_id,
 FROM good"""
 
 
-WAREHOUSE_INCREMENTAL_REFRESH_SQL = (
-    FACT_SALES_SQL
-    .replace(f"s_customers AS ({SILVER_CUSTOMERS_SQL})", f"s_customers AS ({CUSTOMER_UPSERT_SQL})")
-    .replace(f"s_products AS ({SILVER_PRODUCTS_SQL})", f"s_products AS ({PRODUCT_HISTORY_MERGE_SQL})")
-    .replace(f"s_sales AS ({SILVER_SALES_SQL})",
-             f"s_sales AS (SELECT * FROM ({SILVER_SALES_SQL}) loaded UNION ALL "
-             f"SELECT * EXCLUDE (file_name, line_no), {LOAD_TIME_SQL} "
-             f"FROM ({SALES_INCREMENTAL_APPEND_SQL}) added)"))
+def _after_deliveries(select: str) -> str:
+    """A statement over the star schema with all deliveries merged into the clean tables."""
+    return (over_gold(select)
+            .replace(f"s_customers AS ({SILVER_CUSTOMERS_SQL})", f"s_customers AS ({CUSTOMER_UPSERT_SQL})")
+            .replace(f"s_products AS ({SILVER_PRODUCTS_SQL})", f"s_products AS ({PRODUCT_HISTORY_MERGE_SQL})")
+            .replace(f"s_sales AS ({SILVER_SALES_SQL})",
+                     f"s_sales AS (SELECT * FROM ({SILVER_SALES_SQL}) loaded UNION ALL "
+                     f"SELECT * EXCLUDE (file_name, line_no), {LOAD_TIME_SQL} "
+                     f"FROM ({SALES_INCREMENTAL_APPEND_SQL}) added)"))
+
+
+WAREHOUSE_INCREMENTAL_REFRESH_SQL = _after_deliveries("SELECT * FROM g_fact_sales")
+
+# grouping() tells totals from null values.
+DASHBOARD_REFRESH_SQL = _after_deliveries("""
+SELECT grouping(order_year) = 0 AS by_year, grouping(customer_country) = 0 AS by_country,
+       grouping(category) = 0 AS by_category, order_year, customer_country, category,
+       count(*) AS lines, sum(sales_amount) AS sales, count(DISTINCT order_number) AS orders,
+       count(DISTINCT customer_key) AS customers
+FROM (SELECT *, CAST(year(order_date) AS INTEGER) AS order_year FROM g_mart) m
+GROUP BY CUBE (order_year, customer_country, category)""")
 
 # One record a customer and day, cleaned as if each day's record were a customer's newest.
 CUSTOMER_HISTORY_SQL = _with_delivery("""

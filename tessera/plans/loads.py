@@ -116,6 +116,43 @@ def publish_star_schema(warehouse: Warehouse, run_id: str, skip=None,
     return rows
 
 
+def star_lines(warehouse: Warehouse, state: dict | None = None) -> DataFrame:
+    """The published fact with country and category from its dimensions; unmatched lines are kept."""
+    state = state or warehouse.state()
+    fact, products, customers = (warehouse.table("gold", t, state) for t in ("fact_sales", "dim_products", "dim_customers"))
+    return (fact.join(products.select("product_key", "category"), "product_key", "left")
+            .join(customers.select("customer_key", "customer_country"), "customer_key", "left"))
+
+
+def build_sales_figures(lines: DataFrame) -> DataFrame:
+    """Lines, sales, orders and customers by year, country and category, by any of these, and in total.
+
+    Lines are added up per order and customer first, so each goes into the eight kinds of totals once."""
+    by = {"by_year": "order_year", "by_country": "customer_country", "by_category": "category"}
+    per_order = (lines.withColumn("order_year", F.year("order_date"))
+                 .groupBy(*by.values(), "order_number", "customer_key")
+                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales")))
+    return (per_order.cube(*by.values())
+            .agg(*[(F.grouping(c) == 0).alias(flag) for flag, c in by.items()], F.sum("lines").alias("lines"),
+                 F.sum("sales").alias("sales"), F.count_distinct("order_number").alias("orders"),
+                 F.count_distinct("customer_key").alias("customers"))
+            .select(*schemas.column_names(schemas.GOLD["sales_figures"])))
+
+
+def refresh_sales_figures(warehouse: Warehouse, run_id: str) -> int:
+    """Store the figures of the published star schema as ``gold.sales_figures``."""
+    return warehouse.refresh("gold", "sales_figures", build_sales_figures(star_lines(warehouse)), run_id)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = ("dwh_create_date",)) -> DataFrame:
+    """One row: the rows of ``after``, and how many rows to remove from and add to ``before`` to get it.
+    Copies of a row count each time."""
+    names = [c for c in before.columns if c not in ignore]
+    both = before.select(*names, F.lit(-1).alias("n")).unionAll(after.select(*names, F.lit(1).alias("n")))
+    return (both.groupBy(*names).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("rows"))
+            .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.abs("n")), F.lit(0)).alias("changed_rows")))
+
+
 # Jobs returning what they stored.
 
 def load_bronze(spark: SparkSession, warehouse: Warehouse, source_root: str,

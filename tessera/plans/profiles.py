@@ -30,9 +30,12 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = [("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95)]
 
 
-def approx_distinct(column: str):
-    """Estimated number of distinct non-null values, as a double."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K)).cast("double")
+def approx_distinct(column: str, text: bool = False):
+    """Estimated number of distinct non-null values, as a double.
+
+    The sketch leaves out empty strings, so ``text`` is counted behind a fixed character."""
+    value = F.concat(F.lit("="), F.col(column)) if text else F.col(column)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).cast("double")
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,11 +80,12 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each raw sales column: rows, exact nulls and estimated distinct
     non-null values, all from one aggregation pass."""
     raw = RawTables(spark, source_dir).crm_sales_details
-    names = schemas.column_names(schemas.RAW["crm_sales_details"])
+    kinds = dict(schemas.columns(schemas.RAW["crm_sales_details"]))
+    names = list(kinds)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for name in names:
         aggs.append(F.count_if(F.col(name).isNull()).alias(f"{name}__nulls"))
-        aggs.append(approx_distinct(name).alias(f"{name}__distinct"))
+        aggs.append(approx_distinct(name, kinds[name] == "string").alias(f"{name}__distinct"))
     one_row = raw.agg(*aggs)
     per_column = F.explode(F.array(*[
         F.struct(F.lit(name).alias("column_name"),

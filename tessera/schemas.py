@@ -62,6 +62,10 @@ GOLD = {
     "fact_sales": (
         "order_number string, product_key bigint, customer_key bigint, order_date date, "
         "shipping_date date, due_date date, sales_amount int, quantity int, price int"),
+    # Totals of the fact for every combination of year, country and category, with all subtotals.
+    "sales_figures": (
+        "by_year boolean, by_country boolean, by_category boolean, order_year int, customer_country string, "
+        "category string, lines bigint, sales bigint, orders bigint, customers bigint"),
 }
 
 LAYERS = {"bronze": RAW, "silver": SILVER, "gold": GOLD}
