@@ -3,7 +3,8 @@
 ``check_*`` jobs return violations (empty means clean), ``profile_*`` jobs
 return distinct values for review and ``list_*`` jobs return a clean table
 without its audit column.  A comparison with a null never counts as a
-violation.  Every check is a scan with a filter, a distinct or a grouped
+violation.  The checks of the clean layer take a folder of raw tables, or a clean layer that is
+stored already.  Every check is a scan with a filter, a distinct or a grouped
 count, so all of them aggregate partially before any shuffle.
 """
 
@@ -18,8 +19,10 @@ from tessera import functions as fx
 from tessera import schemas
 from tessera.operators import anti_lookup, duplicates, profile, violations
 from tessera.plans.gold import Gold
-from tessera.plans.silver import AS_OF, Silver
+from tessera.plans.loads import load_bronze_from_extracts, load_silver_tables
+from tessera.plans.silver import AS_OF, StoredSilver, clean_layer
 from tessera.sources.tables import RawTables
+from tessera.warehouse import Warehouse, new_run_id, new_warehouse
 
 #: Birthdates before this day are implausible.
 EARLIEST_BIRTHDATE = "1924-01-01"
@@ -29,7 +32,7 @@ EARLIEST_BIRTHDATE = "1924-01-01"
 
 def check_customer_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids occurring in more than one clean customer row."""
-    return duplicates(Silver(spark, source_dir).customers, ["cst_id"])
+    return duplicates(clean_layer(spark, source_dir).customers, ["cst_id"])
 
 
 def check_raw_customer_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,57 +44,57 @@ def check_raw_customer_id_unique(spark: SparkSession, source_dir: str) -> DataFr
 
 def check_firstname_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean first names still carrying leading or trailing spaces."""
-    return violations(Silver(spark, source_dir).customers,
+    return violations(clean_layer(spark, source_dir).customers,
                       fx.has_outer_spaces("cst_firstname"), ["cst_firstname"])
 
 
 def check_lastname_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean last names still carrying leading or trailing spaces."""
-    return violations(Silver(spark, source_dir).customers,
+    return violations(clean_layer(spark, source_dir).customers,
                       fx.has_outer_spaces("cst_lastname"), ["cst_lastname"])
 
 
 def check_lastname_spaces_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """Last names with outer spaces as a comparison blind to trailing spaces
     sees them: only names starting with a space."""
-    return violations(Silver(spark, source_dir).customers,
+    return violations(clean_layer(spark, source_dir).customers,
                       fx.has_leading_space("cst_lastname"), ["cst_lastname"])
 
 
 def profile_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct clean marital statuses."""
-    return profile(Silver(spark, source_dir).customers, ["cst_marital_status"])
+    return profile(clean_layer(spark, source_dir).customers, ["cst_marital_status"])
 
 
 # Products.
 
 def check_product_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product version ids occurring in more than one clean row."""
-    return duplicates(Silver(spark, source_dir).product_attributes, ["prd_id"])
+    return duplicates(clean_layer(spark, source_dir).product_attributes, ["prd_id"])
 
 
 def check_product_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean product names with leading or trailing spaces."""
-    return violations(Silver(spark, source_dir).product_attributes,
+    return violations(clean_layer(spark, source_dir).product_attributes,
                       fx.has_outer_spaces("prd_nm"), ["prd_nm"])
 
 
 def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean product costs that are negative or missing; zero passes."""
     cost = F.col("prd_cost")
-    return violations(Silver(spark, source_dir).product_attributes, cost.isNull() | (cost < 0),
+    return violations(clean_layer(spark, source_dir).product_attributes, cost.isNull() | (cost < 0),
                       ["prd_cost"])
 
 
 def profile_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct clean product lines."""
-    return profile(Silver(spark, source_dir).product_attributes, ["prd_line"])
+    return profile(clean_layer(spark, source_dir).product_attributes, ["prd_line"])
 
 
 def check_product_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean versions whose validity ends before it starts (two versions of a
     product starting on the same day)."""
-    products = Silver(spark, source_dir).products
+    products = clean_layer(spark, source_dir).products
     return violations(products, F.col("prd_start_dt") > F.col("prd_end_dt"), products.columns)
 
 
@@ -104,14 +107,14 @@ SALES_BUSINESS_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_orde
 
 def list_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean sales lines without the audit column."""
-    return Silver(spark, source_dir).sales.select(*SALES_BUSINESS_COLUMNS)
+    return clean_layer(spark, source_dir).sales.select(*SALES_BUSINESS_COLUMNS)
 
 
 def check_due_date_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw due dates that cannot be yyyyMMdd: not positive or under 8 digits.
     Runs on the raw integers, since the clean column is already a date."""
     due = F.col("sls_due_dt")
-    return violations(RawTables(spark, source_dir).crm_sales_details,
+    return violations(clean_layer(spark, source_dir).raw.crm_sales_details,
                       due < fx.dates.EIGHT_DIGITS, ["sls_due_dt"])
 
 
@@ -120,7 +123,7 @@ def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     order = F.col("sls_order_dt")
     late = (F.coalesce(order > F.col("sls_ship_dt"), F.lit(False))
             | F.coalesce(order > F.col("sls_due_dt"), F.lit(False)))
-    return violations(Silver(spark, source_dir).sales, late,
+    return violations(clean_layer(spark, source_dir).sales, late,
                       ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
 
 
@@ -129,7 +132,7 @@ def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     sales differs from price x quantity, with the repairs the clean load would
     propose for them."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = Silver(spark, source_dir).sales.where(fx.is_inconsistent(s, q, p))
+    bad = clean_layer(spark, source_dir).sales.where(fx.is_inconsistent(s, q, p))
     return profile(bad, [s, q, p,
                          fx.repair_price(s, q, p).alias("fixed_price"),
                          fx.repair_sales(s, q, p).alias("fixed_sales")])
@@ -141,24 +144,24 @@ def check_birthdate_range(spark: SparkSession, source_dir: str, as_of=AS_OF) ->
     """Distinct clean birthdates before 1924 or after the as-of date."""
     bdate = F.col("bdate")
     out = (bdate < F.lit(EARLIEST_BIRTHDATE).cast("date")) | (bdate > F.lit(as_of).cast("date"))
-    return profile(Silver(spark, source_dir, as_of).demographics.where(out), ["bdate"])
+    return profile(clean_layer(spark, source_dir, as_of).demographics.where(out), ["bdate"])
 
 
 def profile_gender_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct pairs of stored clean gender and its normalised form."""
-    return profile(Silver(spark, source_dir).demographics,
+    return profile(clean_layer(spark, source_dir).demographics,
                    ["gen", fx.erp_gender("gen").alias("gen_normalized")])
 
 
 def list_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean customer locations without the audit column."""
-    return Silver(spark, source_dir).locations.select("cid", "cntry")
+    return clean_layer(spark, source_dir).locations.select("cid", "cntry")
 
 
 def check_orphan_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location rows whose customer number matches no clean CRM customer.  A
     null number matches nothing and is reported; null CRM keys are ignored."""
-    silver = Silver(spark, source_dir)
+    silver = clean_layer(spark, source_dir)
     locations, customers = silver.locations, silver.customers
     orphans = anti_lookup(locations, customers, fx.fold(locations["cid"]),
                           fx.fold(customers["cst_key"]))
@@ -169,7 +172,7 @@ def check_orphan_locations_as_written(spark: SparkSession, source_dir: str) -> D
     """Orphan locations with the null semantics of ``NOT IN``: with no
     customers every row is reported; one null customer number hides every
     orphan; a null location number is never reported."""
-    silver = Silver(spark, source_dir)
+    silver = clean_layer(spark, source_dir)
     locations, customers = silver.locations, silver.customers
     summary = customers.agg(F.count(F.lit(1)).alias("rows"),
                             F.count_if(F.col("cst_key").isNull()).alias("null_keys")).first()
@@ -185,7 +188,7 @@ def check_orphan_locations_as_written(spark: SparkSession, source_dir: str) -> D
 def profile_country_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct pairs of stored clean country and its normalised form, sorted
     by the stored value."""
-    pairs = profile(Silver(spark, source_dir).locations,
+    pairs = profile(clean_layer(spark, source_dir).locations,
                     ["cntry", fx.country("cntry").alias("country")])
     return pairs.orderBy(F.col("cntry").asc_nulls_first(), F.col("country").asc_nulls_first())
 
@@ -194,13 +197,13 @@ def profile_country_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def list_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean categories without the audit column."""
-    return Silver(spark, source_dir).categories.select("id", "cat", "subcat", "maintenance")
+    return clean_layer(spark, source_dir).categories.select("id", "cat", "subcat", "maintenance")
 
 
 def check_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category rows with outer spaces in category or subcategory, or an
     unclean maintenance flag, which is shown cleaned."""
-    cats = Silver(spark, source_dir).categories
+    cats = clean_layer(spark, source_dir).categories
     cleaned = fx.maintenance_flag("maintenance")
     bad = (F.coalesce(fx.has_outer_spaces("cat"), F.lit(False))
            | F.coalesce(fx.has_outer_spaces("subcat"), F.lit(False))
@@ -210,7 +213,7 @@ def check_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct clean category rows."""
-    return profile(Silver(spark, source_dir).categories, ["id", "cat", "subcat", "maintenance"])
+    return profile(clean_layer(spark, source_dir).categories, ["id", "cat", "subcat", "maintenance"])
 
 
 # Star schema.
@@ -308,9 +311,18 @@ QUALITY_CHECKS = (
     check_category_spaces)
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every quality check with its number of violations; it passed if there are none."""
-    counts = [check(spark, source_dir).agg(F.count(F.lit(1)).alias("violations"))
+def count_violations(warehouse: Warehouse) -> DataFrame:
+    """Every quality check over the stored tables with its number of violations; it passed if there are none."""
+    stored = StoredSilver(warehouse)
+    counts = [check(warehouse.spark, stored).agg(F.count(F.lit(1)).alias("violations"))
               .select(F.lit(check.__name__).alias("check_name"), "violations")
               for check in QUALITY_CHECKS]
     return reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("violations") == 0)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw and clean tables once and count the violations of every quality check."""
+    warehouse, run_id = new_warehouse(spark), new_run_id()
+    load_bronze_from_extracts(warehouse, source_dir, run_id)
+    load_silver_tables(warehouse, run_id)
+    return count_violations(warehouse)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from functools import reduce
+from types import SimpleNamespace
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tessera import functions as fx
 from tessera import schemas
 from tessera.operators import close_intervals, latest_per_key
 from tessera.sources.tables import RawTables
+from tessera.warehouse import Warehouse
 
 #: Default load time stamped into ``dwh_create_date``.
 LOAD_TIME = "2025-01-01 00:00:00"
@@ -205,6 +207,28 @@ class Silver:
         return self.table("erp_px_cat_g1v2")
 
 
+class StoredSilver(Silver):
+    """The clean layer as a warehouse stores it, so that nothing is cleaned again."""
+
+    def __init__(self, warehouse: Warehouse, as_of=AS_OF):
+        state = warehouse.state()
+        self.raw = SimpleNamespace(**{t: warehouse.table("bronze", t, state) for t in schemas.TABLES})
+        self.clean = {t: warehouse.table("silver", t, state) for t in schemas.TABLES}
+        self.as_of = as_of
+
+    def table(self, name: str) -> DataFrame:
+        return self.clean[name]
+
+    @property
+    def product_attributes(self) -> DataFrame:
+        return self.products
+
+
+def clean_layer(spark: SparkSession, source: str | Silver, as_of=AS_OF) -> Silver:
+    """The clean layer of a folder of raw tables, or ``source`` itself if it is one."""
+    return source if isinstance(source, Silver) else Silver(spark, source, as_of)
+
+
 def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*schemas.column_names(schemas.SILVER[name]))
 
