@@ -13,8 +13,9 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import schemas
@@ -124,19 +125,33 @@ def star_lines(warehouse: Warehouse, state: dict | None = None) -> DataFrame:
             .join(customers.select("customer_key", "customer_country"), "customer_key", "left"))
 
 
+def _totals_with(place: Column) -> Column:
+    """The eight totals that a combination of year, country and category counts in."""
+    names = ["order_year", "customer_country", "category"]
+    return F.array(*[F.struct(*[F.lit(x).alias(flag) for flag, x in zip(("by_year", "by_country", "by_category"), by, strict=True)],
+                              *[F.when(F.lit(x), place[c]).alias(c) for c, x in zip(names, by, strict=True)])
+                     for by in product((True, False), repeat=3)])
+
+
 def build_sales_figures(lines: DataFrame) -> DataFrame:
     """Lines, sales, orders and customers by year, country and category, by any of these, and in total.
 
-    Lines are added up per order and customer first, so each goes into the eight kinds of totals once."""
-    by = {"by_year": "order_year", "by_country": "customer_country", "by_category": "category"}
-    per_order = (lines.withColumn("order_year", F.year("order_date"))
-                 .groupBy(*by.values(), "order_number", "customer_key")
-                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales")))
-    return (per_order.cube(*by.values())
-            .agg(*[(F.grouping(c) == 0).alias(flag) for flag, c in by.items()], F.sum("lines").alias("lines"),
-                 F.sum("sales").alias("sales"), F.count_distinct("order_number").alias("orders"),
-                 F.count_distinct("customer_key").alias("customers"))
-            .select(*schemas.column_names(schemas.GOLD["sales_figures"])))
+    An order or customer first becomes the set of combinations that it occurs in, which no
+    number of lines makes longer than there are combinations. It then counts once in each of their
+    totals, so lines are shuffled once for each distinct count and never multiplied."""
+    placed = lines.withColumn("place", F.struct(F.year("order_date").alias("order_year"), "customer_country", "category"))
+    none = F.lit(None).cast("bigint")
+    parts = [placed.groupBy("place").agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales"))
+             .select(F.explode(_totals_with(F.col("place"))).alias("total"), "lines", "sales", none.alias("orders"),
+                     none.alias("customers"))]
+    for counted, name in (("order_number", "orders"), ("customer_key", "customers")):
+        places = placed.where(F.col(counted).isNotNull()).groupBy(counted).agg(F.collect_set("place").alias("places"))
+        totals = F.array_distinct(F.flatten(F.transform("places", _totals_with)))
+        parts.append(places.select(F.explode(totals).alias("total"), *[
+            (F.lit(1).cast("bigint") if c == name else none).alias(c) for c in ("lines", "sales", "orders", "customers")]))
+    sums = {c: F.sum(c).alias(c) for c in ("lines", "sales", "orders", "customers")}
+    found = reduce(DataFrame.unionAll, parts).groupBy("total").agg(*sums.values())
+    return found.select("total.*", "lines", "sales", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "customers")])
 
 
 def refresh_sales_figures(warehouse: Warehouse, run_id: str) -> int:
