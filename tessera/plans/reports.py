@@ -368,6 +368,36 @@ class SalesReports:
         pairs = a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))
         return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
+    def category_sales_forecast(self, months: int = 12) -> DataFrame:
+        """Each category's sales in the months after the last one: a straight trend plus the season.
+
+        Trend and season come from every month of the whole history, 0 where a category sold
+        nothing. Lines are added up by month first; the rest works on months."""
+        monthly = (_dated(self.mart).groupBy("category", month_start("order_date").alias("month"))
+                   .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("double").alias("sales")))
+        every = Window.partitionBy()
+
+        def number(month: str):
+            return (F.year(month) * 12 + F.month(month)).cast("int")
+
+        numbered = (monthly.withColumn("first", F.min("month").over(every)).withColumn("last", F.max("month").over(every))
+                    .withColumn("size", number("last") - number("first") + 1)
+                    .withColumn("x", number("month") - number("first")))
+        per_category = numbered.groupBy("category").agg(
+            F.first("first").alias("first"), F.first("size").alias("size"), F.sum("sales").alias("y"),
+            F.sum(F.col("x") * F.col("sales")).alias("xy"), F.map_from_entries(F.collect_list(F.struct("x", "sales"))).alias("by_month"))
+        n, y = F.col("size").cast("double"), F.col("y")
+        x, xx = n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+        slope = F.when(F.col("size") > 1, (n * F.col("xy") - x * y) / (n * xx - x * x)).otherwise(0.0)
+        fitted = per_category.withColumn("slope", slope).withColumn("start", (y - F.col("slope") * x) / n)
+        ahead = fitted.withColumn("at", F.explode(F.sequence(F.col("size"), F.col("size") + months - 1)))
+        same_month = F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda i: (F.col("at") - i) % 12 == 0)
+        over_trend = F.transform(same_month, lambda i: F.coalesce(F.try_element_at("by_month", i), F.lit(0.0))
+                                 - F.col("start") - F.col("slope") * i)
+        season = F.when(F.size(over_trend) > 0, F.aggregate(over_trend, F.lit(0.0), lambda a, b: a + b) / F.size(over_trend))
+        return ahead.select("category", F.add_months("first", F.col("at")).alias("forecast_month"),
+                            (F.col("start") + F.col("slope") * F.col("at") + F.coalesce(season, F.lit(0.0))).alias("forecast"))
+
     def yearly_sales_growth(self) -> DataFrame:
         """Sales and orders per year with growth over the previous calendar year."""
         yearly = (_dated(self.mart)
@@ -467,6 +497,10 @@ def yearly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return SalesReports.from_extracts(spark, source_dir).yearly_sales_growth()
 
 
+def category_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SalesReports.from_extracts(spark, source_dir).category_sales_forecast()
+
+
 def mart_from_warehouse(warehouse) -> DataFrame:
     """The published fact joined to the stored dimensions on surrogate keys."""
     fact = warehouse.table("gold", "fact_sales")

@@ -227,3 +227,21 @@ FROM (SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, product_number,
              sum(sls_sales) FILTER (WHERE costed) AS sales,
              sum(CAST(sls_quantity AS BIGINT) * prd_cost) FILTER (WHERE costed) AS cost
       FROM k GROUP BY 1, 2) y""".replace("\n, ", ",\n", 1))
+
+# A least-squares line over all months of the history, plus the mean distance from it by calendar month.
+CATEGORY_SALES_FORECAST_SQL = over_gold("""
+, dated AS (SELECT category, datediff('month', DATE '1970-01-01', order_date) AS m, sales_amount
+           FROM g_mart WHERE order_date IS NOT NULL),
+months AS (SELECT unnest(generate_series((SELECT min(m) FROM dated), (SELECT max(m) FROM dated))) AS m),
+history AS (SELECT c.category, months.m - (SELECT min(m) FROM dated) AS x, months.m,
+                   coalesce((SELECT sum(sales_amount) FROM dated d
+                             WHERE d.m = months.m AND d.category IS NOT DISTINCT FROM c.category), 0)::DOUBLE AS y
+            FROM (SELECT DISTINCT category FROM dated) c, months),
+trend AS (SELECT category, coalesce(regr_slope(y, x), 0) AS b, avg(y) - coalesce(regr_slope(y, x), 0) * avg(x) AS a,
+                 max(x) AS top, max(m) AS last FROM history GROUP BY category),
+season AS (SELECT h.category, h.m % 12 AS k, avg(y - a - b * x) AS s
+           FROM history h JOIN trend t ON t.category IS NOT DISTINCT FROM h.category GROUP BY ALL)
+SELECT t.category, CAST(DATE '1970-01-01' + to_months(CAST(last + i AS INTEGER)) AS DATE) AS forecast_month,
+       a + b * (top + i) + coalesce(s, 0) AS forecast
+FROM trend t CROSS JOIN range(1, 13) r(i)
+LEFT JOIN season s ON s.category IS NOT DISTINCT FROM t.category AND s.k = (last + i) % 12""".replace("\n, ", ",\n", 1))
