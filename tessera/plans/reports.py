@@ -368,6 +368,30 @@ class SalesReports:
         pairs = a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))
         return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
+    def product_recommendations(self, companions: int = 20, top: int = 5) -> DataFrame:
+        """For each customer, the products they never bought that sell most often with those they did.
+
+        A product brings its ``companions`` closest others, by orders that hold both. A candidate scores
+        the sum of these orders over all bought products that bring it. Ties go to the smaller key. What a
+        customer bought joins the sum as a mark, so candidates and purchases are compared in one grouping."""
+        keys = ["order_number", "customer_key", "product_key"]
+        lines = self.mart.select(*keys).dropna().distinct()
+        baskets = lines.select("order_number", "product_key").distinct()
+        others = baskets.withColumnRenamed("product_key", "companion")
+        shared = (baskets.join(others, "order_number").where(F.col("product_key") != F.col("companion"))
+                  .groupBy("product_key", "companion").agg(F.count(F.lit(1)).alias("shared")))
+        closest = Window.partitionBy("product_key").orderBy(F.desc("shared"), "companion")
+        near = shared.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= companions)
+        bought = lines.select("customer_key", "product_key").distinct()
+        brought = bought.join(near, "product_key").select("customer_key", F.col("companion").alias("product_key"), "shared")
+        scored = (brought.unionAll(bought.select("*", F.lit(None).cast("bigint")))
+                  .groupBy("customer_key", "product_key")
+                  .agg(F.sum("shared").alias("score"), F.count_if(F.col("shared").isNull()).alias("owned"))
+                  .where(F.col("owned") == 0))
+        best = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
+        return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+                .select("customer_key", "rank", "product_key", "score"))
+
     def category_sales_forecast(self, months: int = 12) -> DataFrame:
         """Each category's sales in the months after the last one: a straight trend plus the season.
 
@@ -493,6 +517,10 @@ def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return SalesReports.from_extracts(spark, source_dir).product_pair_affinity()
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SalesReports.from_extracts(spark, source_dir).product_recommendations()
+
+
 def yearly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return SalesReports.from_extracts(spark, source_dir).yearly_sales_growth()
 

@@ -161,6 +161,20 @@ FROM baskets a JOIN baskets b
   ON a.order_number = b.order_number AND a.product_key < b.product_key
 GROUP BY 1, 2""".replace("\n, ", ",\n", 1))
 
+PRODUCT_RECOMMENDATIONS_SQL = over_gold("""
+, lines AS (SELECT DISTINCT order_number, customer_key, product_key FROM g_fact_sales
+            WHERE order_number IS NOT NULL AND customer_key IS NOT NULL AND product_key IS NOT NULL),
+shared AS (SELECT a.product_key, b.product_key AS companion, count(DISTINCT a.order_number) AS shared
+           FROM lines a JOIN lines b ON a.order_number = b.order_number AND a.product_key <> b.product_key GROUP BY 1, 2),
+near AS (SELECT * FROM shared QUALIFY row_number() OVER (PARTITION BY product_key ORDER BY shared DESC, companion) <= 20),
+bought AS (SELECT DISTINCT customer_key, product_key FROM lines),
+scored AS (SELECT customer_key, companion AS product_key, CAST(sum(shared) AS BIGINT) AS score
+           FROM bought JOIN near USING (product_key) GROUP BY 1, 2)
+SELECT customer_key, CAST(row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_key) AS INTEGER) AS rank,
+       product_key, score
+FROM scored ANTI JOIN bought USING (customer_key, product_key)
+QUALIFY rank <= 5""".replace("\n, ", ",\n", 1))
+
 YEARLY_SALES_GROWTH_SQL = over_gold(f"""
 , y AS (SELECT {_YEAR} AS order_year, sum(sales_amount) AS sales,
                count(DISTINCT order_number) AS orders
