@@ -28,6 +28,19 @@ def pair_blocks(rows: DataFrame, key: str, member: str, block: int) -> DataFrame
             .drop("parts", "other"))
 
 
+def join_sizes(rows: DataFrame, sizes: DataFrame, keys: list[str], size: str, share: int = 1000) -> DataFrame:
+    """Join ``rows`` to what is known of their keys; ``size`` counts each key's rows.
+
+    Keys with more than one of ``share`` rows number fewer than ``share``, so they are broadcast and their
+    rows stay where they are. All others are shuffled, and no task gets many rows of one key. Reads
+    ``rows`` three times: give it a stored table.
+    """
+    hot = F.col(size) * share > rows.count()
+    frequent = F.broadcast(sizes.where(hot))
+    rare = rows.join(frequent.select(*keys), keys, "left_anti").join(sizes.where(~hot), keys)
+    return rows.join(frequent, keys).unionByName(rare)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` so that no key's rows are split between two tables."""
     held: list[pa.RecordBatch] = []

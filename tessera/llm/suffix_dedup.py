@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.groups import bounds, sorted_groups
+from tessera.llm.groups import bounds, join_sizes, sorted_groups
 from tessera.llm.tables import ROW_KEY, read, row_key, stored
 from tessera.llm.text import chunks, mixed, span_hash, span_sums
 
@@ -83,42 +83,58 @@ def _contexts(length: int):
     return run
 
 
+def _sorted_suffixes(signs: np.ndarray) -> np.ndarray:
+    """Start positions of all suffixes in order. The last sign must occur once, so that no two tie."""
+    base, span, rank = int(signs.max()) + 2, 1, signs + 1
+    while base ** (span * 2) < 1 << 62:  # several signs fit one key
+        key = rank * base ** span
+        key[:-span] += rank[span:]
+        rank, span = key, span * 2
+    while True:
+        order = np.argsort(rank, kind="stable")
+        place = np.empty(len(rank), np.int64)
+        place[order] = np.r_[0, np.cumsum(rank[order[1:]] != rank[order[:-1]])]
+        if place[order[-1]] + 1 == len(rank):
+            return order
+        rank = place * (len(rank) + 1)
+        rank[:-span] += place[span:] + 1
+        span *= 2
+
+
 class RunIndex:
     """Matches between texts, from the run ends of their Burrows-Wheeler transform.
 
-    Suffixes are sorted by doubling the sorted length until no two tie: only in the full order does
-    every match lead back to a run end.
-    ``ranks`` keeps the order at each length, from which the length of a match follows.
+    Of the sorted suffixes only the two on each border between runs of equal signs are kept, with the
+    texts themselves. Along a text, the match of a position is that of the position before without its first
+    sign, until a run end names a new partner. So matching statistics are streamed from there: partners at a
+    run end are compared sign by sign, and every longest match shows in full at its start.
     """
 
     def __init__(self, texts: list[np.ndarray]):
         self.starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+        self.text = np.zeros(self.starts[-1] + 8, np.uint8)
         signs = np.zeros(self.starts[-1], np.int64)
         for i, (at, text) in enumerate(zip(self.starts, texts, strict=False)):
-            signs[at:at + len(text)] = text
+            self.text[at:at + len(text)] = signs[at:at + len(text)] = text
             signs[at + len(text)] = 256 + i  # each text ends in a sign of its own, so no match crosses texts
-        self.ranks, span, tied = [(1, signs)], 1, True
-        while tied:
-            rank = self.ranks[-1][1]
-            key = rank * (int(rank.max()) + 2)
-            key[:-span] += rank[span:] + 1
-            order = np.argsort(key, kind="stable")
-            rank = np.empty(len(key), np.int64)
-            rank[order] = np.r_[0, np.cumsum(key[order[1:]] != key[order[:-1]])]
-            span *= 2
-            self.ranks.append((span, rank))
-            tied = rank.max() + 1 < len(rank)
+        order = _sorted_suffixes(signs)
         before = signs[order - 1]
-        self.ends = np.flatnonzero(before[1:] != before[:-1])
-        self.ends = np.stack([order[self.ends], order[self.ends + 1]])
+        border = np.flatnonzero(before[1:] != before[:-1])
+        self.ends = np.stack([order[border], order[border + 1]])
 
     def matches(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts and lengths of matches of at least ``length`` signs with another position."""
-        a, b = self.ends
-        size, last = np.zeros(len(a), np.int64), len(self.ranks[0][1]) - 1
-        for span, rank in [self.ranks[-1], *self.ranks[::-1]]:
-            same = rank[np.minimum(a + size, last)] == rank[np.minimum(b + size, last)]
-            size[same] += span
+        room = (self.starts[np.searchsorted(self.starts, self.ends, side="right")] - 1 - self.ends).min(axis=0)
+        (a, b), room = self.ends[:, room >= length], room[room >= length]
+        size = np.zeros(len(a), np.int64)
+        eights = np.ndarray(len(self.text) - 7, np.uint64, self.text, strides=(1,))
+        for step, signs in ((8, eights), (1, self.text)):
+            going = np.flatnonzero(size + step <= room)
+            while len(going):
+                at = size[going]
+                going = going[signs[a[going] + at] == signs[b[going] + at]]
+                size[going] += step
+                going = going[size[going] + step <= room[going]]
         long = size >= length
         return np.concatenate([a[long], b[long]]), np.concatenate([size[long]] * 2)
 
@@ -193,21 +209,20 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     occur in one text or in different ones, and overlap.
     """
     found = stored(docs.mapInArrow(_contexts(length), f"{KEYS}, start long, n int, anchor long, context long"), "anchors")
-    # Stored, so that the join reads both sides from plain shuffles, which Spark can split at a hot anchor.
     anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("all"), F.min("context").alias("low"),
                                                  F.max("context").alias("high"))
-                     .where(F.col("all") > 1).select("anchor", (F.col("low") == F.col("high")).alias("equal")),
+                     .where(F.col("all") > 1).select("anchor", "all", (F.col("low") == F.col("high")).alias("equal")),
                      "anchor-groups")
-    shared = stored(found.join(anchors, "anchor"), "shared-anchors")
+    shared = stored(join_sizes(found, anchors, ["anchor"], "all"), "shared-anchors")
     place = [*ROW_KEY, "start", "n"]
     equal, mixed_rows = shared.where("equal").select(*place), shared.where("not equal")
     contexts = stored(mixed_rows.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct(*place)).alias("place")), "contexts")
-    copied = mixed_rows.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"]).select(*place)
-    large = (contexts.groupBy("anchor").count().where(F.col("count") > GROUP)
-             .select("anchor", F.lit(True).alias("large")))
-    wanted = (contexts.join(large, "anchor", "left")
-              .select("place.*", "anchor", F.coalesce("large", F.lit(False)).alias("large"))
+    copied = join_sizes(mixed_rows, contexts.where("copies > 1").select("anchor", "context", "copies"),
+                        ["anchor", "context"], "copies").select(*place)
+    variety = stored(contexts.groupBy("anchor").agg(F.count("*").alias("contexts")), "anchor-contexts")
+    wanted = (join_sizes(contexts, variety, ["anchor"], "contexts")
+              .select("place.*", "anchor", (F.col("contexts") > GROUP).alias("large"))
               .groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n", "anchor", "large")).alias("places")))
     cut = stored(docs.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY).mapInArrow(
         _cut(length), f"{KEYS}, start long, anchor long, bytes binary, strings array<long>"), "context-bytes")

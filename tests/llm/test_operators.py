@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tessera.llm import (chat_format, decontaminate, language_id, language_model, line_dedup, mixing, simhash_dedup,
                          suffix_dedup, url_filter, vector_search)
+from tessera.llm.groups import join_sizes
 from tests.llm import plain
 
 # All texts below are made up for the tests.
@@ -60,6 +61,28 @@ def test_repeats_are_found_in_any_order_of_texts():
         assert sorted(found) == [(0, 0, 0, 141), (1, 0, 0, 141), (2, 0, 0, 71)]
 
 
+def test_run_index_finds_every_repeat():
+    rng = np.random.default_rng(2)
+    for size in (1, 2, 30):
+        texts = [rng.integers(0, 2 + size // 10, rng.integers(1, 60), dtype=np.uint8) for _ in range(size)]
+        texts.append(np.zeros(40, np.uint8))  # overlapping repeats within one text
+        index = suffix_dedup.RunIndex(texts)
+        for length in (1, 3, 8, 13):
+            count = Counter(t[i:i + length].tobytes() for t in texts for i in range(len(t) - length + 1))
+            wanted = {int(s) + i for s, t in zip(index.starts, texts, strict=False)
+                      for i in range(len(t) - length + 1) if count[t[i:i + length].tobytes()] > 1}
+            assert {s + i for s, n in zip(*map(np.ndarray.tolist, index.matches(length)), strict=True)
+                    for i in range(n - length + 1)} == wanted
+
+
+def test_rows_of_frequent_keys_join_like_others(spark):
+    rows = spark.createDataFrame([(i, 1 if i % 3 else i) for i in range(300)] + [(300, None)], "id long, k long").repartition(4)
+    sizes = rows.where("k is not null").groupBy("k").count()
+    for share in (1, 10, 1000):
+        found = join_sizes(rows, sizes, ["k"], "count", share)
+        same(found.select("id", "k", "count"), [(i, 1, 200) if i % 3 else (i, i, 1) for i in range(300)], 3)
+
+
 def test_shared_lines(docs):
     found = line_dedup.drop_repeated_lines(docs).select(
         "doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256))
