@@ -227,3 +227,23 @@ def test_base_scores_and_independence_of_neighbours(spark):
                                       line_dedup.drop_repeated_lines])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_language_evidence_equals_counting_ngrams(spark):
+    learned = {"en": "the cat and the dog", "de": "der Hund und die Katze", "fr": "le chat et le chien"}
+    model = language_id.train(spark.createDataFrame([(t, lang) for lang, t in learned.items()], "text string, lang string"))
+    texts = ["The dog", "die\tKatze", "le chien et la Katze", "et", "the cat and the dog " * 9]
+
+    def ngrams(text):
+        data = text.replace("\t", " ").lower()
+        return [data[i:i + n] for n in (2, 3, 4) for i in range(len(data) - n + 1)]
+
+    counts = {lang: Counter(ngrams(t)) for lang, t in learned.items()}
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", language_id.predict(spark, model).alias("p"))
+    for text, (lang, score) in found.collect():
+        grams = ngrams(text)
+        evidence = {k: sum(np.log((c[g] + 0.5) / (c.total() + 0.5 * model.buckets)) for g in grams) * min(len(grams), 50) / len(grams)
+                    for k, c in counts.items()}
+        best = max(evidence, key=evidence.get)
+        assert lang == best
+        assert score == pytest.approx(1 / sum(np.exp(e - evidence[best]) for e in evidence.values()), rel=1e-4)
