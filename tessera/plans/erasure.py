@@ -14,16 +14,23 @@ from tessera.plans.silver import AS_OF, clean_table
 from tessera.warehouse import Warehouse, new_run_id
 
 SALES = "crm_sales_details"
+#: Up to so many requested ids (8 MB) are sent to every task, so that sales lines stay where they are.
+FEW = 1_000_000
 TABLES = [(layer, table) for layer in ("bronze", "silver") for table in schemas.TABLES] + [
     ("gold", table) for table in ("dim_customers", "dim_products", "fact_sales")]
 
 
+def _ids(requested: DataFrame) -> DataFrame:
+    ids = requested.select("cst_id").where("cst_id is not null").distinct()
+    return F.broadcast(ids) if ids.limit(FEW + 1).count() <= FEW else ids
+
+
 def without_customers(raw: dict[str, DataFrame], requested: DataFrame) -> dict[str, DataFrame]:
     """The raw tables that name customers, without those in ``requested(cst_id)``.
 
     Customer records go by id, and records without an id by a customer number of theirs, as do birthdates and
     countries. Numbers compare as in joins, null to nothing. Sales lines stay, with no customer."""
-    ids = requested.select("cst_id").where("cst_id is not null").distinct()
+    ids = _ids(requested)
     records = raw["crm_cust_info"]
     numbers = records.join(ids, "cst_id", "left_semi").select(fx.fold("cst_key").alias("number")).dropna().distinct()
 
@@ -61,7 +68,7 @@ def erase_customers(warehouse: Warehouse, requested: DataFrame, run_id: str | No
     ``Warehouse.unused(0)`` lists. So do delivered files and the lines kept of them under ``deliveries``."""
     run_id, base = run_id or new_run_id(), warehouse.state()
     before = _rows(warehouse, base)
-    ids = requested.select(F.col("cst_id").alias("sls_cust_id")).distinct()
+    ids = _ids(requested).withColumnRenamed("cst_id", "sls_cust_id")
     unlinked = {layer: warehouse.table(layer, SALES, base).join(ids, "sls_cust_id", "left_semi").count()
                 for layer in ("bronze", "silver")}
     kept = without_customers({t: warehouse.table("bronze", t, base) for t in schemas.TABLES}, requested)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.operators import linked_groups
 from tessera.plans import loads
-from tessera.plans.erasure import erase_customers
+from tessera.plans.erasure import erase_customers, without_customers
 from tessera.plans.identity import same_person
 from tessera.warehouse import Warehouse
 
@@ -82,3 +82,19 @@ def test_erased_customers_are_gone_from_storage(spark, tmp_path):
 
     again = erase_customers(wh, requested).collect()
     assert all(r["rows_before"] == r["rows_after"] and not r["unlinked_lines"] for r in again)
+
+
+def test_few_requests_leave_sales_lines_where_they_are(spark):
+    raw = {table: spark.createDataFrame([], ddl) for table, ddl in schemas.RAW.items()}
+    raw["crm_sales_details"] = spark.range(9).selectExpr(
+        "concat('SO', id) sls_ord_num", "'K' sls_prd_key", "id sls_cust_id", *[f"20240101 {c}" for c in (
+            "sls_order_dt", "sls_ship_dt", "sls_due_dt")], *[f"1 {c}" for c in ("sls_sales", "sls_quantity", "sls_price")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = without_customers(raw, spark.range(2).withColumnRenamed("id", "cst_id"))["crm_sales_details"]
+        plan = sales._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["sls_cust_id"] or 0 for r in sales.collect()) == [0, 0, *range(2, 9)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
