@@ -228,3 +228,21 @@ def test_fact_joins_small_dimensions_without_shuffling_sales(spark):
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2
     assert "hashpartitioning" not in plan
+
+
+def test_changed_rows_compares_only_folders_that_differ(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"), prefix="changed_", reset=True)
+
+    def rows(*keys):
+        return spark.createDataFrame([(k, "Germany", None) for k in keys], "cid string, cntry string, dwh_create_date timestamp_ntz")
+
+    wh.refresh("silver", "erp_loc_a101", rows("a", "a", None), "first")
+    first = wh.state()
+    _, added = wh.write("silver", "erp_loc_a101", rows("a", None), "more")
+    more = wh.commit(first, "more", added={"silver.erp_loc_a101": added})
+    wh.refresh("silver", "erp_loc_a101", rows("a", "b", None), "other")
+    read, compared = wh.read_folders, []
+    monkeypatch.setattr(wh, "read_folders", lambda layer, table, folders: compared.append(folders) or read(layer, table, folders))
+    found = [tuple(loads.changed_rows(wh, "silver", "erp_loc_a101", first, state).first()) for state in (first, more, wh.state())]
+    assert found == [(3, 0), (5, 2), (3, 2)]
+    assert compared[3:5] == [[], added]
