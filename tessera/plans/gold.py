@@ -15,7 +15,7 @@ from tessera import functions as fx
 from tessera import schemas
 from tessera.operators import current_versions, dense_key, left_lookup, valid_on
 from tessera.plans.silver import AS_OF, Silver
-from tessera.session import scratch_path
+from tessera.session import stored
 
 CUSTOMER_COLUMNS = schemas.column_names(schemas.GOLD["dim_customers"])
 PRODUCT_COLUMNS = schemas.column_names(schemas.GOLD["dim_products"])
@@ -122,10 +122,7 @@ class Gold:
         """The dimension, stored and read back: lookups then know its size when they
         are planned, and broadcast a small one instead of shuffling the sales lines."""
         if name not in self._dims:
-            rows = build()
-            path = scratch_path(rows.sparkSession, name)
-            rows.write.parquet(path)
-            self._dims[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
+            self._dims[name] = stored(build(), name)
         return self._dims[name]
 
     @property

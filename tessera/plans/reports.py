@@ -18,6 +18,7 @@ from tessera.operators import dense_key, with_next
 from tessera.plans.gold import (CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUTES,
                                 Gold)
 from tessera.plans.silver import AS_OF, Silver
+from tessera.session import stored
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -372,19 +373,26 @@ class SalesReports:
         """For each customer, the products they never bought that sell most often with those they did.
 
         A product brings its ``companions`` closest others, by orders that hold both. A candidate scores
-        the sum of these orders over all bought products that bring it. Ties go to the smaller key. What a
-        customer bought joins the sum as a mark, so candidates and purchases are compared in one grouping."""
-        keys = ["order_number", "customer_key", "product_key"]
-        lines = self.mart.select(*keys).dropna().distinct()
-        baskets = lines.select("order_number", "product_key").distinct()
+        the sum of these orders over all bought products that bring it. Ties go to the smaller key. A product's
+        companions travel to its buyers as one list, and candidates are added up where the customer's lists meet."""
+        lines = stored(self.mart.select("order_number", "customer_key", "product_key").dropna(), "purchases")
+        baskets = lines.select("order_number", "product_key").repartition("order_number").distinct()
         others = baskets.withColumnRenamed("product_key", "companion")
-        shared = (baskets.join(others, "order_number").where(F.col("product_key") != F.col("companion"))
-                  .groupBy("product_key", "companion").agg(F.count(F.lit(1)).alias("shared")))
+        pairs = (baskets.join(others, "order_number").where(F.col("product_key") < F.col("companion"))
+                 .groupBy("product_key", "companion").agg(F.count(F.lit(1)).alias("shared")))
+        both_ways = F.array(F.struct("product_key", "companion"),
+                            F.struct(F.col("companion").alias("product_key"), F.col("product_key").alias("companion")))
         closest = Window.partitionBy("product_key").orderBy(F.desc("shared"), "companion")
-        near = shared.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= companions)
+        near = (pairs.select(F.explode(both_ways).alias("pair"), "shared").select("pair.*", "shared")
+                .withColumn("place", F.row_number().over(closest)).where(F.col("place") <= companions)
+                .groupBy("product_key").agg(F.collect_list("companion").alias("companions"), F.collect_list("shared").alias("shared")))
         bought = lines.select("customer_key", "product_key").distinct()
-        brought = bought.join(near, "product_key").select("customer_key", F.col("companion").alias("product_key"), "shared")
-        scored = (brought.unionAll(bought.select("*", F.lit(None).cast("bigint")))
+        # Each list becomes many rows after this shuffle, so its partitions are smaller than usual.
+        parts = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = F.arrays_zip(F.concat(F.array("product_key"), "companions").alias("product_key"),
+                             F.concat(F.array(F.lit(None).cast("bigint")), "shared").alias("shared"))
+        scored = (bought.join(near, "product_key").repartition(parts, "customer_key")
+                  .select("customer_key", F.explode(found).alias("found")).select("customer_key", "found.*")
                   .groupBy("customer_key", "product_key")
                   .agg(F.sum("shared").alias("score"), F.count_if(F.col("shared").isNull()).alias("owned"))
                   .where(F.col("owned") == 0))

@@ -14,6 +14,7 @@ from tessera.operators import linked_groups
 from tessera.plans import loads
 from tessera.plans.erasure import erase_customers, without_customers
 from tessera.plans.identity import same_person
+from tessera.plans.reports import SalesReports
 from tessera.warehouse import Warehouse
 
 DAY = dt.date(1980, 5, 17)
@@ -98,3 +99,13 @@ def test_few_requests_leave_sales_lines_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_companions_travel_as_lists(spark):
+    """A purchase crosses the shuffle once, not once for each companion of its product."""
+    lines = spark.createDataFrame([("A", 1, 1), ("A", 1, 2), ("B", 2, 2), ("B", 2, 3), ("C", 3, 1)],
+                                  "order_number string, customer_key bigint, product_key bigint")
+    found = SalesReports(lines, None, None).product_recommendations()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.find("Generate explode(arrays_zip(") < plan.find("RepartitionByExpression [customer_key")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 1), (2, 1, 1, 1), (3, 1, 2, 1)]
