@@ -15,6 +15,7 @@ from collections.abc import Callable
 from functools import reduce
 from itertools import product
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,24 +146,35 @@ def build_sales_figures(lines: DataFrame) -> DataFrame:
 
     An order or customer first becomes the set of combinations that it occurs in, which no
     number of lines makes longer than there are combinations. It then counts once in each of their
-    totals, so lines are shuffled once for each distinct count and never multiplied."""
+    totals, so lines are shuffled once for each distinct count and never multiplied. Most orders share
+    their set with many others and are counted by set before its totals are found."""
     placed = lines.withColumn("place", F.struct(F.year("order_date").alias("order_year"), "customer_country", "category"))
     none = F.lit(None).cast("bigint")
     parts = [placed.groupBy("place").agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales"))
              .select(F.explode(F.array(*_totals_with(F.col("place")))).alias("total"), "lines", "sales", none.alias("orders"),
                      none.alias("customers"))]
     for counted, name in (("order_number", "orders"), ("customer_key", "customers")):
-        places = placed.where(F.col(counted).isNotNull()).groupBy(counted).agg(F.collect_set("place").alias("places"))
+        places = (placed.where(F.col(counted).isNotNull()).groupBy(counted)
+                  .agg(F.sort_array(F.collect_set("place")).alias("places")).select("places", F.lit(1).cast("bigint").alias("n")))
+        if name == "orders":
+            places = places.groupBy("places").agg(F.sum("n").alias("n"))
         parts.append(places.select(F.explode(_totals_once("places")).alias("total"), *[
-            (F.lit(1).cast("bigint") if c == name else none).alias(c) for c in ("lines", "sales", "orders", "customers")]))
+            (F.col("n") if c == name else none).alias(c) for c in ("lines", "sales", "orders", "customers")]))
     sums = {c: F.sum(c).alias(c) for c in ("lines", "sales", "orders", "customers")}
     found = reduce(DataFrame.unionAll, parts).groupBy("total").agg(*sums.values())
     return found.select("total.*", "lines", "sales", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "customers")])
 
 
 def refresh_sales_figures(warehouse: Warehouse, run_id: str) -> int:
-    """Store the figures of the published star schema as ``gold.sales_figures``."""
-    return warehouse.refresh("gold", "sales_figures", build_sales_figures(star_lines(warehouse)), run_id)
+    """Store the figures of the published star schema as ``gold.sales_figures``.
+
+    The lines are joined with their dimensions once and kept on the executors' disks for the three counts."""
+    lines = star_lines(warehouse).select("order_number", "customer_key", "order_date", "sales_amount", "customer_country",
+                                         "category").persist(StorageLevel.DISK_ONLY)
+    try:
+        return warehouse.refresh("gold", "sales_figures", build_sales_figures(lines), run_id)
+    finally:
+        lines.unpersist()
 
 
 def changed_rows(warehouse: Warehouse, layer: str, table: str, before: dict, after: dict,

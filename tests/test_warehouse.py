@@ -263,3 +263,21 @@ def test_figures_compare_totals_of_one_kind_only(spark):
         expected = named.groupBy(*by).agg(F.count(F.lit(1)), F.sum("sales_amount"), F.count_distinct("order_number"),
                                           F.count_distinct("customer_key"))
         assert multiset(found.select(*by, "lines", "sales", "orders", "customers")) == multiset(expected)
+
+
+def test_figures_join_lines_once(spark, monkeypatch):
+    """All three counts read the same kept lines, which are let go afterwards."""
+    lines = spark.range(3).selectExpr("string(id) AS order_number", "id AS customer_key", "DATE'2024-01-01' AS order_date",
+                                      "1 AS sales_amount", "'land' AS customer_country", "'kind' AS category")
+    monkeypatch.setattr(loads, "star_lines", lambda warehouse: lines)
+    plans = []
+
+    class Target:
+        def refresh(self, layer, table, figures, run_id):
+            plans.append(figures._jdf.queryExecution().withCachedData().toString())
+            return figures.count()
+
+    assert loads.refresh_sales_figures(Target(), "run") == 8
+    assert plans[0].count("InMemoryRelation") == 3
+    assert not lines.select(*lines.columns).is_cached and "InMemoryRelation" not in (
+        lines.select(*lines.columns)._jdf.queryExecution().withCachedData().toString())
