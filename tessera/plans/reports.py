@@ -196,25 +196,23 @@ class SalesReports:
 
     def product_report(self) -> DataFrame:
         """Per product: category, cost, orders, customers, sales, quantity,
-        average selling price and active period (orders counted from one row
-        per (product, order), customers from distinct pairs)."""
+        average selling price and active period.
+
+        All figures come from one grouping, so whole lines get their surrogate keys once. In a
+        pass for the customers alone, lines of two numbers would be looked up; those of a
+        best-selling product pack so well that Spark, which judges by bytes, leaves them all to
+        one task."""
         lines = self.mart.where(F.col("product_key").isNotNull())
         attributes = ["product_number", "category", "product_cost"]
-        per_order = lines.groupBy("product_key", "order_number").agg(
+        per_product = lines.groupBy("product_key").agg(
+            F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_key").alias("customers"),
             F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
             F.sum("price").alias("price_sum"), F.count("price").alias("price_count"),
             F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
-        per_product = per_order.groupBy("product_key").agg(
-            F.count("order_number").alias("orders"),
-            F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
-            F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count"),
-            F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
-        customers = _distinct_count(lines, "product_key", "customer_key", "customers")
-        joined = self._named(per_product.join(customers, "product_key", "left"), *attributes)
+        joined = self._named(per_product, *attributes)
         avg_price = F.when(F.col("price_count") > 0, F.col("price_sum") / F.col("price_count"))
         return joined.select(
-            "product_key", "product_number", "category", "product_cost", "orders",
-            F.coalesce("customers", F.lit(0)).alias("customers"), "sales", "quantity",
+            "product_key", "product_number", "category", "product_cost", "orders", "customers", "sales", "quantity",
             avg_price.cast("double").alias("avg_price"), "first_order", "last_order")
 
     def sales_by_country(self) -> DataFrame:

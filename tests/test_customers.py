@@ -109,3 +109,19 @@ def test_companions_travel_as_lists(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.find("Generate explode(arrays_zip(") < plan.find("RepartitionByExpression [customer_key")
     assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 1), (2, 1, 1, 1), (3, 1, 2, 1)]
+
+
+def test_product_report_looks_customers_up_once(spark):
+    """One pass over the lines gives every figure."""
+    sales = spark.createDataFrame(
+        [("A", 1, 7), ("A", 1, 7), ("A", 1, 8), ("B", 1, 8), (None, 1, 9), ("C", 2, None), (None, 2, 5), ("D", None, 7)],
+        "order_number string, product_key bigint, buyer bigint").selectExpr(
+        "*", "DATE'2024-01-01' AS order_date", "10 AS sales_amount", "2 AS quantity", "5 AS price")
+    customers = spark.createDataFrame([(7, 70), (8, 80), (9, 90)], "customer_id bigint, customer_key bigint")
+    products = spark.createDataFrame([(1, "P1", "kind", 3), (2, "P2", "kind", 4)],
+                                     "product_key bigint, product_number string, category string, product_cost int")
+    mart = sales.join(customers, sales["buyer"] == customers["customer_id"], "left")
+    found = SalesReports(mart, products, customers).product_report()
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("= customer_id#") == 1
+    assert sorted(map(tuple, found.select("product_key", "orders", "customers", "sales", "quantity", "avg_price").collect())) == [
+        (1, 2, 3, 50, 10, 5.0), (2, 1, 0, 20, 4, 5.0)]
