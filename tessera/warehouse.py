@@ -6,7 +6,8 @@ entry to the load record (:mod:`tessera.record`), which names the folders that e
 consists of from now on.  So a step shows completely or not at all, one entry can switch
 several tables together, a failed step leaves everything as it was, and any earlier
 state whose files are still there can be restored.  Tables with keys that deliveries update are
-cut into buckets by key, so an update writes only the buckets it touches.
+cut into buckets by key, so an update writes only the buckets it touches.  Files are compressed
+with zstd: they take less storage, and Spark, which goes by file size, broadcasts larger dimensions.
 
 Readers use :meth:`Warehouse.table` or the names in the session catalog, which follow the record.
 """
@@ -182,7 +183,7 @@ class Warehouse:
             if bucket is not None:
                 df = df.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
             (df.observe(observed, F.count(F.lit(1)).alias("rows")).write
-             .partitionBy(*[] if bucket is None else [BUCKET]).parquet(f"{self.root}/{version}"))
+             .partitionBy(*[] if bucket is None else [BUCKET]).parquet(f"{self.root}/{version}", compression="zstd"))
             folders = [f"{version}/{n}" for n in self._children(version) if n.startswith(f"{BUCKET}=")] or [version]
         except Exception as exc:
             self.fail(exc, run_id, layer, table, started)

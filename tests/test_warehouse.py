@@ -1,12 +1,15 @@
 """Stored layers: full refresh, failed refresh, resumable refresh and
 idempotent merges, on the smallest tables."""
 
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tessera import schemas
 from tessera.plans import gold, incremental, loads
 from tessera.sources import feed_lines as fl
 from tessera.sources.tables import read_feed_lines, read_raw
@@ -52,6 +55,16 @@ def test_failed_refresh_keeps_previous_table(spark, warehouse):
     assert "made-up failure" in failed[0]["error"]
 
 
+def test_stored_files_are_compressed_with_zstd(spark, warehouse):
+    warehouse.refresh("gold", "dim_products", spark.createDataFrame([], schemas.GOLD["dim_products"]).unionByName(
+        spark.range(9).select(F.col("id").alias("product_key")), allowMissingColumns=True), new_run_id())
+    [folder] = warehouse.folders("gold", "dim_products")
+    files = glob.glob(f"{warehouse.root}/{folder}/part-*.parquet")
+    used = {group.column(0).compression for f in files for meta in [pq.ParquetFile(f).metadata]
+            for group in map(meta.row_group, range(meta.num_row_groups))}
+    assert used == {"ZSTD"}
+
+
 def test_published_fact_matches_built_fact(spark, warehouse):
     folder = data_dir("sf0.001")
     run_id = new_run_id()
@@ -160,7 +173,6 @@ def test_cleanup_frees_only_replaced_copies_of_this_run(spark):
 
 
 def test_layer_tables_exist_empty_with_declared_schemas(spark, tmp_path):
-    from tessera import schemas
     warehouse = Warehouse(spark, str(tmp_path / "wh"), prefix="e_", reset=True)
     warehouse.create_layer_tables()
     for layer, declared in (("bronze", schemas.RAW), ("silver", schemas.SILVER)):
