@@ -40,6 +40,18 @@ def test_refresh_twice_gives_same_tables(spark, warehouse):
         read_raw(spark, folder, "crm_sales_details").count()
 
 
+def test_two_loads_are_compared_in_one_grouping(spark, warehouse):
+    runs = [new_run_id(), new_run_id()]
+    for run_id, copies in zip(runs, (2, 3), strict=True):
+        for table, rows in (("erp_loc_a101", [("a", None)] * 2 + [(None, None)]), ("erp_cust_az12", [("a", None, None)] * copies)):
+            warehouse.refresh("bronze", table, spark.createDataFrame(rows, schemas.RAW[table]), run_id)
+    compared = loads.compare_runs(warehouse, *runs)
+    assert [tuple(r) for r in compared.sort("table_name").collect()] == [
+        ("bronze", "erp_cust_az12", 2, 3, False), ("bronze", "erp_loc_a101", 3, 3, True)]
+    plan = compared._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate(keys=[cid") == 2 * 2  # before and after the shuffle, for each table
+
+
 def test_failed_refresh_keeps_previous_table(spark, warehouse):
     folder = data_dir("sf0.001")
     run_id = new_run_id()
